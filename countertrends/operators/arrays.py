@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sum_arrays(df: DataFrame, keys, values: str, size: int, count_col: str = "areas") -> DataFrame:
-    """Element-wise sum of ``values`` per ``keys``, plus the row count.
+def sum_by_position(df: DataFrame, keys, values: str, count_col: str = "areas") -> DataFrame:
+    """Per ``keys`` and array position: the summed element and the row count.
 
-    One aggregate buffer per element: each input row is hashed once and the
-    partial aggregate combines rows map-side, so a key holding a large share
-    of the rows (one country or one continent) still shuffles only one row
-    per task.  Columns: keys..., count_col, values (array<bigint>).
+    The arrays are exploded and aggregated on (keys, pos).  The partial
+    aggregate combines rows map-side, so a key holding a large share of the
+    rows (one country, one continent) shuffles at most one row per position
+    and task.  Columns: keys..., pos, total, count_col.
     """
     keys = list(keys)
-    sums = [F.sum(F.col(values)[i]).alias(f"_e{i}") for i in range(size)]
-    grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col), *sums)
-    return grouped.select(*keys, count_col, F.array(*[F.col(f"_e{i}") for i in range(size)]).alias(values))
+    return (df.select(*keys, F.posexplode(values).alias("pos", "_v"))
+            .groupBy(*keys, "pos")
+            .agg(F.sum("_v").alias("total"), F.count(F.lit(1)).alias(count_col)))

@@ -6,39 +6,42 @@ integer sums, the numerator is formed in DECIMAL(38,0), and one double
 division follows, so the result does not depend on summation order or
 partitioning (``regr_slope`` would accumulate in floating point).
 With ``x = 0..n-1`` the x-sums are constants of ``n``.
+
+The per-month expressions over the whole date axis are written as one SQL
+expression each, so building them costs one call into the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countertrends.sources.panel import DateAxis
 
-_DEC = "decimal(38,0)"
+DEC = "DECIMAL(38,0)"
 
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, v: acc + v)
+def sum_sql(array_sql: str) -> str:
+    return f"aggregate({array_sql}, 0L, (acc, v) -> acc + v)"
 
 
-def slope_of_series(y: Column, n: int) -> Column:
-    """Slope of the first ``n`` elements of array ``y`` against 0..n-1; NULL if n < 2."""
+def slope_sql(y: str, n: int) -> str:
+    """SQL for the slope of array ``y`` (n elements) against 0..n-1; NULL if n < 2."""
     if n < 2:
-        return F.lit(None).cast("double")
+        return "CAST(NULL AS DOUBLE)"
     sx = n * (n - 1) // 2
     sxx = (n - 1) * n * (2 * n - 1) // 6
     den = n * sxx - sx * sx
-    sy = _sum(y).cast(_DEC)
-    sxy = _sum(F.transform(y, lambda v, i: v * i.cast("bigint"))).cast(_DEC)
-    num = F.lit(n).cast(_DEC) * sxy - F.lit(sx).cast(_DEC) * sy
-    return num.cast("double") / F.lit(float(den))
+    sxy = sum_sql(f"transform({y}, (v, i) -> v * CAST(i AS BIGINT))")
+    num = (f"CAST({n} AS {DEC}) * CAST({sxy} AS {DEC}) "
+           f"- CAST({sx} AS {DEC}) * CAST({sum_sql(y)} AS {DEC})")
+    return f"CAST({num} AS DOUBLE) / {float(den)!r}D"
 
 
 def series_trend(series: DataFrame, axis: DateAxis, keys=("state", "country"),
                  values: str = "daily") -> DataFrame:
     """Whole-series slope per area: ``keys..., slope``."""
-    return series.select(*keys, slope_of_series(F.col(values), axis.size).alias("slope"))
+    return series.select(*keys, F.expr(slope_sql(values, axis.size)).alias("slope"))
 
 
 def monthly_trend(series: DataFrame, axis: DateAxis, keys=("state", "country"),
@@ -52,10 +55,9 @@ def monthly_trend(series: DataFrame, axis: DateAxis, keys=("state", "country"),
     """
     months = []
     for span in axis.months():
-        ys = F.slice(F.col(values), span.pos + 1, span.length)
-        months.append(F.struct(F.lit(span.start).alias("month_start"),
-                               F.lit(span.start.month).alias("month"),
-                               F.lit(span.length).alias("days"),
-                               slope_of_series(ys, span.length).alias("slope")))
-    return (series.select(*keys, F.inline(F.array(*months)))
+        ys = f"slice({values}, {span.pos + 1}, {span.length})"
+        months.append(f"named_struct('month_start', DATE'{span.start.isoformat()}', "
+                      f"'month', {span.start.month}, 'days', {span.length}, "
+                      f"'slope', {slope_sql(ys, span.length)})")
+    return (series.select(*keys, F.expr(f"inline(array({', '.join(months)}))"))
             .select("month_start", "month", *keys, "days", "slope"))

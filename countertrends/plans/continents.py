@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countertrends.functions.names import area_key, normalize_name
-from countertrends.operators.arrays import sum_arrays
+from countertrends.operators.arrays import sum_by_position
 from countertrends.operators.joins import join_bounded
 from countertrends.operators.ranking import top_trends as rank_top_trends
 from countertrends.operators.stats import weekly_stats
@@ -52,9 +52,8 @@ def continent_series(series: DataFrame, top: DataFrame, regions: DataFrame, k: i
 
 def continent_totals(matched: DataFrame, axis: DateAxis) -> DataFrame:
     """Per continent and panel day: summed daily counts and contributing areas."""
-    sums = sum_arrays(matched, ["continent"], "daily", axis.size)
-    return (sums.select("continent", "areas", F.posexplode("daily").alias("pos", "total"))
-            .select("continent", axis.day_col(F.col("pos")).alias("day"), "total", "areas"))
+    sums = sum_by_position(matched, ["continent"], "daily")
+    return sums.select("continent", axis.day_col(F.col("pos")).alias("day"), "total", "areas")
 
 
 def top_trends_with_continent(spark: SparkSession, tables_dir: str, k: int = TOP_TRENDS) -> DataFrame:

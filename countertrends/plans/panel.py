@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countertrends.operators.arrays import sum_arrays
+from countertrends.operators.arrays import sum_by_position
 from countertrends.operators.ranking import top_trends as rank_top_trends
 from countertrends.operators.ranking import top_trends_per_month as rank_top_trends_per_month
 from countertrends.operators.stats import series_weekly_stats
@@ -86,12 +86,11 @@ def top_trends_per_month(spark: SparkSession, tables_dir: str,
 def country_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per normalised country and panel day, the summed daily counts of its areas."""
     series, axis = panel_series(spark, tables_dir)
-    totals = sum_arrays(series, ["country"], "daily", axis.size)
-    return (totals.select("country", "areas", F.posexplode("daily").alias("pos", "total"))
-            .select("country", axis.day_col(F.col("pos")).alias("day"), "total", "areas"))
+    totals = sum_by_position(series, ["country"], "daily")
+    return totals.select("country", axis.day_col(F.col("pos")).alias("day"), "total", "areas")
 
 
 def state_weekly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per area and ISO week: max, min, mean and population deviation of daily counts."""
     series, axis = panel_series(spark, tables_dir)
-    return series_weekly_stats(series, axis, mode="exact")
+    return series_weekly_stats(series, axis)

@@ -113,7 +113,7 @@ def date_axis_table(spark, labels) -> DataFrame:
     column names.
     """
     labels = list(labels)
-    label = F.element_at(F.array(*[F.lit(x) for x in labels]), (F.col("id") + 1).cast("int"))
+    label = F.expr(f"element_at({_label_array_sql(labels)}, CAST(id + 1 AS INT))")
     day = F.try_to_date(F.regexp_extract("label", r"^d_([0-9]{4}_[0-9]{2}_[0-9]{2})$", 1), "yyyy_MM_dd")
     return (spark.range(len(labels), numPartitions=1)
             .select(F.col("id").cast("int").alias("pos"), label.alias("label"))
@@ -134,8 +134,13 @@ def months_table(spark, labels) -> DataFrame:
             .select("month_start", "month", "days"))
 
 
+def _label_array_sql(labels) -> str:
+    return "array(" + ", ".join("'" + x.replace("'", "''") + "'" for x in labels) + ")"
+
+
 def _date_array(labels) -> F.Column:
-    return F.array(*[F.col(f"`{x}`").cast("bigint") for x in labels])
+    """The date columns packed into one array<bigint>, built as one SQL expression."""
+    return F.expr("array(" + ", ".join(f"CAST(`{x}` AS BIGINT)" for x in labels) + ")")
 
 
 def panel_violations(panel: DataFrame, first_date_col: int = FIRST_DATE_COLUMN) -> DataFrame:
@@ -149,7 +154,7 @@ def panel_violations(panel: DataFrame, first_date_col: int = FIRST_DATE_COLUMN)
     schema = "kind string, label string, state string, country string, value bigint"
     bad_labels = spark.createDataFrame(
         [("label", x, None, None, None) for x in label_problems(labels)], schema)
-    cells = F.arrays_zip(F.array(*[F.lit(x) for x in labels]).alias("label"),
+    cells = F.arrays_zip(F.expr(_label_array_sql(labels)).alias("label"),
                          _date_array(labels).alias("value"))
     bad = F.filter(cells, lambda c: c["value"].isNull() | (c["value"] < 0))
     found = (panel.select("state", "country", bad.alias("_bad"))
@@ -168,7 +173,10 @@ def merge_areas(panel: DataFrame, first_date_col: int = FIRST_DATE_COLUMN) -> Da
     array), then distinct rows with the same key are summed per date.  Both
     steps are hash aggregates with map-side partial aggregation, so a block
     of repeated rows or a country with many rows collapses before the
-    shuffle.
+    shuffle.  Most keys have a single distinct row and keep its array; only
+    the rows of keys with several distinct rows are exploded, summed per
+    (key, day) and reassembled (each key has exactly one value per date
+    column, so the reassembly is bounded by the date axis).
 
     Columns: state, country, raw_rows, distinct_rows, country_level,
     cumulative array<bigint>, daily array<bigint>; ``daily`` is the first
@@ -180,18 +188,34 @@ def merge_areas(panel: DataFrame, first_date_col: int = FIRST_DATE_COLUMN) -> Da
     ids = [f"`{c}`" for c in panel.columns[:first_date_col]]
     packed = panel.select(*ids, _date_array(labels).alias("_cum"))
     copies = packed.groupBy(*ids, "_cum").agg(F.count(F.lit(1)).alias("_copies"))
-    keyed = copies.select(area_key("state", "country").alias("_state"),
-                          normalize_name("country").alias("_country"),
+    keyed = copies.select(area_key("state", "country").alias("state"),
+                          normalize_name("country").alias("country"),
                           is_country_level("state").alias("_country_level"),
                           "_copies", "_cum")
-    sums = [F.sum(F.col("_cum")[i]).alias(f"_s{i}") for i in range(n)]
-    merged = (keyed.groupBy(F.col("_state").alias("state"), F.col("_country").alias("country"))
-              .agg(F.sum("_copies").alias("raw_rows"),
-                   F.count(F.lit(1)).alias("distinct_rows"),
-                   F.max("_country_level").alias("country_level"),
-                   *sums))
-    series = merged.select("state", "country", "raw_rows", "distinct_rows", "country_level",
-                           F.array(*[F.col(f"_s{i}") for i in range(n)]).alias("cumulative"))
+    key = ["state", "country"]
+    meta = (keyed.groupBy(*key)
+            .agg(F.sum("_copies").alias("raw_rows"),
+                 F.count(F.lit(1)).alias("distinct_rows"),
+                 F.max("_country_level").alias("country_level"),
+                 F.first("_cum").alias("_one")))
+    columns = ["state", "country", "raw_rows", "distinct_rows", "country_level"]
+    # A key with one distinct row keeps that row's array as it is.
+    single = meta.filter(F.col("distinct_rows") == 1).select(*columns, F.col("_one").alias("cumulative"))
+    # Keys with several distinct rows are summed element-wise; only their
+    # rows enter this wide aggregate.
+    several = meta.filter(F.col("distinct_rows") > 1).select(*columns)
+    # An inner join with one row per key (rather than a semi-join, which the
+    # optimizer would push below the dedupe) keeps the dedupe and key-count
+    # exchanges shared between the two branches, so the panel is read once.
+    summed = (keyed.join(several.select(*key), key, "inner")
+              .select(*key, F.posexplode("_cum").alias("pos", "value"))
+              .groupBy(*key, "pos").agg(F.sum("value").alias("value"))
+              # exactly one entry per date column and key
+              .groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("_pv"))
+              .select(*key, F.expr("transform(_pv, e -> e.value)").alias("cumulative"))
+              .join(several, key, "inner")
+              .select(*columns, "cumulative"))
+    series = single.unionByName(summed)
     previous = F.concat(F.array(F.lit(None).cast("bigint")), F.slice("cumulative", 1, n - 1))
     daily = F.zip_with("cumulative", previous, lambda c, p: F.when(p.isNull(), c).otherwise(
         F.greatest(c - p, F.lit(0).cast("bigint"))))
