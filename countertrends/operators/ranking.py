@@ -11,20 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Trend order: steepest first, ties by state then country (code points).
-TREND_ORDER = (F.col("slope").desc(), F.col("state").asc(), F.col("country").asc())
 
+def trend_order() -> list:
+    """Steepest first, ties by state then country (code points of the normalised text)."""
+    return [F.col("slope").desc(), F.col("state").asc(), F.col("country").asc()]
 
-def top_k(df: DataFrame, k: int, order=TREND_ORDER, rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows in ``order`` with their 1-based rank."""
+
+def top_k(df: DataFrame, k: int, order=None, rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows in ``order`` (default: trend order) with their 1-based rank."""
+    order = order or trend_order()
     top = df.orderBy(*order).limit(k)
     # At most k rows reach this window.
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def top_k_per_group(df: DataFrame, group, k: int, order=TREND_ORDER,
+def top_k_per_group(df: DataFrame, group, k: int, order=None,
                     rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows of every group in ``order`` with their rank."""
+    """The first ``k`` rows of every group in ``order`` (default: trend order) with their rank."""
+    order = order or trend_order()
     window = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(window)).filter(F.col(rank_col) <= k)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countertrends.operators import kmeans as KM
-from countertrends.operators.ranking import TREND_ORDER
+from countertrends.operators.ranking import trend_order
 from countertrends.operators.ranking import top_trends_per_month as rank_top_trends_per_month
 from countertrends.operators.trends import monthly_trend
 from countertrends.plans.panel import TOP_TRENDS_PER_MONTH, panel_series
@@ -83,7 +83,7 @@ def monthly_trend_clusters_all_areas(spark: SparkSession, tables_dir: str, k: in
                                      iterations: int = ITERATIONS) -> DataFrame:
     """Lloyd's k-means per month over every area's slope (no top cut)."""
     monthly, months = monthly_points(spark, tables_dir)
-    ranked = KM.global_ranks(monthly, MONTH, list(TREND_ORDER))
+    ranked = KM.global_ranks(monthly, MONTH, trend_order())
     seeds = KM.ranked_seeds(ranked, MONTH, "slope", k)
     assigned, _ = KM.lloyd(monthly, seeds, MONTH, "slope", iterations, group_bound=months, k=k)
     return assigned.select(*MONTH, "state", "country", "cluster", "centroid")

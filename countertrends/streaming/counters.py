@@ -31,13 +31,21 @@ LATEST_VALUES = "area string, day date, healed bigint, swabs bigint, received_at
 WEEKLY_VALUES = "area string, week_start date, week string, healed double, swabs double, days bigint"
 
 
-def feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed table read as a file stream (a topic source can replace it)."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{COUNTER_FEED}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{COUNTER_FEED}.parquet")
+def feed_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feed files arriving in ``folder`` as a stream (a topic source can replace it)."""
+    reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    return reader.parquet(folder)
+
+
+def table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored feed table as a stream source."""
+    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{COUNTER_FEED}.parquet").schema
+    return feed_stream(spark, tables_dir, schema, file_glob=f"{COUNTER_FEED}.parquet")
 
 
 def latest_updates(feed: DataFrame) -> DataFrame:
@@ -83,7 +91,7 @@ def _refresh_weeks(spark: SparkSession, changed: DataFrame, table: str, weekly_t
 def run_latest_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       with_weeks: bool = False):
     base = out_dir or new_run_dir(spark, "counter-stream")
-    query = start_latest(feed_stream(spark, tables_dir), f"{base}/latest", f"{base}/checkpoint",
+    query = start_latest(table_stream(spark, tables_dir), f"{base}/latest", f"{base}/checkpoint",
                          f"{base}/weekly" if with_weeks else None)
     query.awaitTermination()
     return base

@@ -25,13 +25,25 @@ STORE_TABLE = "t"
 CELL_VALUES = "row_key string, family string, qualifier string, value string"
 
 
-def topic_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The stored topic read as a file stream (``readStream.format('kafka')`` in production)."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{TOPIC_MESSAGES}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{TOPIC_MESSAGES}.parquet")
+def message_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Message files arriving in ``folder`` as a stream.
+
+    On a broker, ``spark.readStream.format('kafka')`` with the topic
+    subscribed gives the same columns (topic, partition, offset, key,
+    value, timestamp) once key and value are cast to strings.
+    """
+    reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    return reader.parquet(folder)
+
+
+def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{TOPIC_MESSAGES}.parquet").schema
+    return message_stream(spark, tables_dir, schema, file_glob=f"{TOPIC_MESSAGES}.parquet")
 
 
 def cells(messages: DataFrame, topic: str = RESULT_TOPIC) -> DataFrame:
