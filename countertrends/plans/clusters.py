@@ -103,12 +103,13 @@ def _ml_models(spark: SparkSession, tables_dir: str, k: int, max_iter: int, seed
     series, axis = panel_series(spark, tables_dir)
     monthly = monthly_trend(series, axis).filter(F.col("slope").isNotNull())
     points = KM.materialize(rank_top_trends_per_month(monthly, TOP_TRENDS_PER_MONTH), "ml-points")
+    # At most one row per calendar month of the date axis.
+    present = {r[0] for r in points.select("month_start").distinct().collect()}
     models = []
     for span in axis.months():
-        month_points = points.filter(F.col("month_start") == F.lit(span.start))
-        if month_points.isEmpty():
-            continue
-        models.append((span.start, KM.ml_kmeans_fit(month_points, "slope", k, max_iter, seed)))
+        if span.start in present:
+            month_points = points.filter(F.col("month_start") == F.lit(span.start))
+            models.append((span.start, KM.ml_kmeans_fit(month_points, "slope", k, max_iter, seed)))
     return points, monthly, models
 
 

@@ -204,17 +204,19 @@ def merge_areas(panel: DataFrame, first_date_col: int = FIRST_DATE_COLUMN) -> Da
     # Keys with several distinct rows are summed element-wise; only their
     # rows enter this wide aggregate.
     several = meta.filter(F.col("distinct_rows") > 1).select(*columns)
-    # An inner join with one row per key (rather than a semi-join, which the
-    # optimizer would push below the dedupe) keeps the dedupe and key-count
-    # exchanges shared between the two branches, so the panel is read once.
-    summed = (keyed.join(several.select(*key), key, "inner")
-              .select(*key, F.posexplode("_cum").alias("pos", "value"))
-              .groupBy(*key, "pos").agg(F.sum("value").alias("value"))
+    # A null-safe inner join with one row per key (rather than a semi-join or
+    # a plain equi-join, whose inferred filters the optimizer would push
+    # below the dedupe) keeps the dedupe and key-count exchanges shared
+    # between the two branches, so the panel is read once.
+    multi = several.select(*[F.col(c).alias(f"_k_{c}") for c in columns])
+    on = [keyed[c].eqNullSafe(multi[f"_k_{c}"]) for c in key]
+    meta_cols = [F.col(f"_k_{c}").alias(c) for c in columns[2:]]
+    summed = (keyed.join(multi, on, "inner")
+              .select(*key, *meta_cols, F.posexplode("_cum").alias("pos", "value"))
+              .groupBy(*columns, "pos").agg(F.sum("value").alias("value"))
               # exactly one entry per date column and key
-              .groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("_pv"))
-              .select(*key, F.expr("transform(_pv, e -> e.value)").alias("cumulative"))
-              .join(several, key, "inner")
-              .select(*columns, "cumulative"))
+              .groupBy(*columns).agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("_pv"))
+              .select(*columns, F.expr("transform(_pv, e -> e.value)").alias("cumulative")))
     series = single.unionByName(summed)
     previous = F.concat(F.array(F.lit(None).cast("bigint")), F.slice("cumulative", 1, n - 1))
     daily = F.zip_with("cumulative", previous, lambda c, p: F.when(p.isNull(), c).otherwise(
