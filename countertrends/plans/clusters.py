@@ -9,6 +9,8 @@ the points are assigned once more to the final centroids.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ K = 4
 ITERATIONS = 10
 ML_SEED = 1
 RANDOM_SEED = 7
+FIT_THREADS = 4
 MONTH = ["month_start", "month"]
 CLUSTERS_SCHEMA = "month_start date, month int, state string, country string, cluster int"
 
@@ -40,6 +43,16 @@ def top_points(spark: SparkSession, tables_dir: str, top: int = TOP_TRENDS_PER_M
     return rank_top_trends_per_month(monthly, top), months
 
 
+def written_top_points(spark: SparkSession, tables_dir: str, top: int = TOP_TRENDS_PER_MONTH):
+    """The monthly top points written once to the checkpoint folder.
+
+    Seeds, every k-means round and the final assignment then read this
+    small table instead of recomputing the panel.
+    """
+    points, months = top_points(spark, tables_dir, top)
+    return KM.materialize(points, "top-points"), months
+
+
 def trend_cluster_seeds(spark: SparkSession, tables_dir: str, k: int = K,
                         top: int = TOP_TRENDS_PER_MONTH) -> DataFrame:
     points, _ = top_points(spark, tables_dir, top)
@@ -48,9 +61,10 @@ def trend_cluster_seeds(spark: SparkSession, tables_dir: str, k: int = K,
 
 def lloyd_top(spark: SparkSession, tables_dir: str, k: int = K, iterations: int = ITERATIONS,
               top: int = TOP_TRENDS_PER_MONTH):
-    points, months = top_points(spark, tables_dir, top)
+    points, months = written_top_points(spark, tables_dir, top)
     seeds = KM.ranked_seeds(points, MONTH, "slope", k)
-    return KM.lloyd(points, seeds, MONTH, "slope", iterations, group_bound=months, k=k)
+    return KM.lloyd(points, seeds, MONTH, "slope", iterations, group_bound=months, k=k,
+                    points_written=True)
 
 
 def trend_cluster_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,8 +88,8 @@ def assign_all_areas_to_clusters(spark: SparkSession, tables_dir: str) -> DataFr
     """Every area's monthly slope placed at the nearest final top-50 centroid."""
     monthly, months = monthly_points(spark, tables_dir)
     _, centroids = lloyd_top(spark, tables_dir)
-    assigned = KM.assign(monthly, centroids.select(*MONTH, "cluster", "centroid"), MONTH, "slope",
-                         group_bound=months)
+    centroids = KM.materialize(centroids.select(*MONTH, "cluster", "centroid"), "final-centroids")
+    assigned = KM.assign(monthly, centroids, MONTH, "slope", group_bound=months)
     return assigned.select(*MONTH, "state", "country", "slope", "cluster", "distance")
 
 
@@ -83,18 +97,21 @@ def monthly_trend_clusters_all_areas(spark: SparkSession, tables_dir: str, k: in
                                      iterations: int = ITERATIONS) -> DataFrame:
     """Lloyd's k-means per month over every area's slope (no top cut)."""
     monthly, months = monthly_points(spark, tables_dir)
+    monthly = KM.materialize(monthly, "monthly-points")
     ranked = KM.global_ranks(monthly, MONTH, trend_order())
     seeds = KM.ranked_seeds(ranked, MONTH, "slope", k)
-    assigned, _ = KM.lloyd(monthly, seeds, MONTH, "slope", iterations, group_bound=months, k=k)
+    assigned, _ = KM.lloyd(monthly, seeds, MONTH, "slope", iterations, group_bound=months, k=k,
+                           points_written=True)
     return assigned.select(*MONTH, "state", "country", "cluster", "centroid")
 
 
 def lloyd_clusters_random_seeds(spark: SparkSession, tables_dir: str, seed: int = RANDOM_SEED,
                                 k: int = K, iterations: int = ITERATIONS) -> DataFrame:
     """Lloyd's k-means on the monthly top 50 with k seeded random draws per month."""
-    points, months = top_points(spark, tables_dir)
+    points, months = written_top_points(spark, tables_dir)
     seeds = KM.random_seeds(points, MONTH, "slope", k, seed, ["state", "country"])
-    assigned, _ = KM.lloyd(points, seeds, MONTH, "slope", iterations, group_bound=months, k=k)
+    assigned, _ = KM.lloyd(points, seeds, MONTH, "slope", iterations, group_bound=months, k=k,
+                           points_written=True)
     return assigned.select(*MONTH, "state", "country", "slope", "cluster", "centroid")
 
 
@@ -105,11 +122,16 @@ def _ml_models(spark: SparkSession, tables_dir: str, k: int, max_iter: int, seed
     points = KM.materialize(rank_top_trends_per_month(monthly, TOP_TRENDS_PER_MONTH), "ml-points")
     # At most one row per calendar month of the date axis.
     present = {r[0] for r in points.select("month_start").distinct().collect()}
-    models = []
-    for span in axis.months():
-        if span.start in present:
-            month_points = points.filter(F.col("month_start") == F.lit(span.start))
-            models.append((span.start, KM.ml_kmeans_fit(month_points, "slope", k, max_iter, seed)))
+    months = [span.start for span in axis.months() if span.start in present]
+
+    def fit(start):
+        month_points = points.filter(F.col("month_start") == F.lit(start))
+        return start, KM.ml_kmeans_fit(month_points, "slope", k, max_iter, seed)
+
+    # The fits are independent Spark jobs; submitting them from a few
+    # threads lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=min(FIT_THREADS, max(1, len(months)))) as pool:
+        models = list(pool.map(fit, months))
     return points, monthly, models
 
 

@@ -127,3 +127,27 @@ def stage_counter_feed(spark: SparkSession, tables_dir: str, out_path: str | Non
     path = out_path or new_run_dir(spark, "stage_counter_feed")
     C.write_staged(C.project_staged(read_feed(spark, tables_dir)), path)
     return C.read_staged(spark, path)
+
+
+def reporting_gaps(latest: DataFrame) -> DataFrame:
+    """Per area: first and last report day, days reported, missing days and gap runs.
+
+    A gap run starts after a reported day whose next calendar day is not
+    reported (and that is not the last day).  It is found with an anti-join
+    against the one-day-shifted days, so no window holds a whole area.
+    """
+    days = latest.select("area", "day")
+    following = days.select("area", F.date_sub("day", 1).alias("day"))
+    before_gap = days.join(following, ["area", "day"], "left_anti")
+    spans = days.groupBy("area").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+                                     F.count(F.lit(1)).alias("days"))
+    runs = before_gap.groupBy("area").agg(F.count(F.lit(1)).alias("_ends"))
+    return (spans.join(runs, "area", "left")
+            .select("area", "first_day", "last_day", "days",
+                    (F.datediff("last_day", "first_day") + 1 - F.col("days")).cast("bigint").alias("missing_days"),
+                    (F.coalesce(F.col("_ends"), F.lit(0)) - 1).cast("bigint").alias("gaps")))
+
+
+def counter_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing report days per area, which make the next day's increment carry a whole value."""
+    return reporting_gaps(latest_reports(C.load_counters(read_feed(spark, tables_dir))))

@@ -271,3 +271,14 @@ SELECT c.month_start, c.month, c.cluster, c.centroid, count(a.state) AS size
 FROM c10 c LEFT JOIN a10 a ON a.month_start = c.month_start AND a.cluster = c.cluster
 GROUP BY c.month_start, c.month, c.cluster, c.centroid
 """
+
+COUNTER_FEED_GAPS_SQL = f"""
+WITH {_FEED_CTES},
+marked AS (
+  SELECT l.area, l.day, (n.day IS NULL) AS before_gap
+  FROM latest l LEFT JOIN latest n ON n.area = l.area AND n.day = l.day + 1)
+SELECT area, min(day) AS first_day, max(day) AS last_day, count(*) AS days,
+       CAST(max(day) - min(day) + 1 - count(*) AS BIGINT) AS missing_days,
+       CAST(count(*) FILTER (WHERE before_gap) - 1 AS BIGINT) AS gaps
+FROM marked GROUP BY area
+"""

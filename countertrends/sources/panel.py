@@ -165,6 +165,15 @@ def panel_violations(panel: DataFrame, first_date_col: int = FIRST_DATE_COLUMN)
     return bad_labels.unionByName(found)
 
 
+def _distinct_keyed(panel: DataFrame, labels, first_date_col: int) -> DataFrame:
+    """Distinct input rows (raw fields plus the packed days) with their area key."""
+    ids = [f"`{c}`" for c in panel.columns[:first_date_col]]
+    copies = panel.select(*ids, _date_array(labels).alias("_cum")).distinct()
+    return copies.select(area_key("state", "country").alias("state"),
+                         normalize_name("country").alias("country"),
+                         is_country_level("state").alias("_country_level"), "_cum")
+
+
 def merge_areas(panel: DataFrame, first_date_col: int = FIRST_DATE_COLUMN) -> DataFrame:
     """Area series: one row per normalised (state, country).
 
@@ -178,36 +187,29 @@ def merge_areas(panel: DataFrame, first_date_col: int = FIRST_DATE_COLUMN) -> Da
     (key, day) and reassembled (each key has exactly one value per date
     column, so the reassembly is bounded by the date axis).
 
-    Columns: state, country, raw_rows, distinct_rows, country_level,
+    Columns: state, country, distinct_rows, country_level,
     cumulative array<bigint>, daily array<bigint>; ``daily`` is the first
     cumulative value, then ``max(0, cumulative - previous cumulative)``
     (measured from the raw previous value, also after a fall).
     """
     labels = date_labels(panel, first_date_col)
     n = DateAxis.from_labels(labels).size
-    ids = [f"`{c}`" for c in panel.columns[:first_date_col]]
-    packed = panel.select(*ids, _date_array(labels).alias("_cum"))
-    copies = packed.groupBy(*ids, "_cum").agg(F.count(F.lit(1)).alias("_copies"))
-    keyed = copies.select(area_key("state", "country").alias("state"),
-                          normalize_name("country").alias("country"),
-                          is_country_level("state").alias("_country_level"),
-                          "_copies", "_cum")
+    keyed = _distinct_keyed(panel, labels, first_date_col)
     key = ["state", "country"]
     meta = (keyed.groupBy(*key)
-            .agg(F.sum("_copies").alias("raw_rows"),
-                 F.count(F.lit(1)).alias("distinct_rows"),
+            .agg(F.count(F.lit(1)).alias("distinct_rows"),
                  F.max("_country_level").alias("country_level"),
                  F.first("_cum").alias("_one")))
-    columns = ["state", "country", "raw_rows", "distinct_rows", "country_level"]
+    columns = ["state", "country", "distinct_rows", "country_level"]
     # A key with one distinct row keeps that row's array as it is.
     single = meta.filter(F.col("distinct_rows") == 1).select(*columns, F.col("_one").alias("cumulative"))
     # Keys with several distinct rows are summed element-wise; only their
-    # rows enter this wide aggregate.
+    # rows are exploded.
     several = meta.filter(F.col("distinct_rows") > 1).select(*columns)
     # A null-safe inner join with one row per key (rather than a semi-join or
     # a plain equi-join, whose inferred filters the optimizer would push
-    # below the dedupe) keeps the dedupe and key-count exchanges shared
-    # between the two branches, so the panel is read once.
+    # below the dedupe) keeps the dedupe exchange shared between the two
+    # branches, so the panel is read once.
     multi = several.select(*[F.col(c).alias(f"_k_{c}") for c in columns])
     on = [keyed[c].eqNullSafe(multi[f"_k_{c}"]) for c in key]
     meta_cols = [F.col(f"_k_{c}").alias(c) for c in columns[2:]]
@@ -236,7 +238,13 @@ def load_panel(panel: DataFrame, first_date_col: int = FIRST_DATE_COLUMN,
 
 
 def panel_entities(panel: DataFrame, first_date_col: int = FIRST_DATE_COLUMN) -> DataFrame:
-    return merge_areas(panel, first_date_col).select(
+    """Distinct areas with raw_rows (repeats included), distinct_rows and country_level."""
+    labels = date_labels(panel, first_date_col)
+    raw = (panel.select(area_key("state", "country").alias("state"), normalize_name("country").alias("country"))
+           .groupBy("state", "country").agg(F.count(F.lit(1)).alias("raw_rows")))
+    distinct = (_distinct_keyed(panel, labels, first_date_col).groupBy("state", "country")
+                .agg(F.count(F.lit(1)).alias("distinct_rows"), F.max("_country_level").alias("country_level")))
+    return raw.join(distinct, ["state", "country"], "inner").select(
         "state", "country", "raw_rows", "distinct_rows", "country_level")
 
 

@@ -59,3 +59,9 @@ def test_staged_csv_roundtrip_keeps_text(spark, tables):
     source = spark.read.parquet(f"{tables}/counter_feed.parquet").select("data", "dimessi_guariti", "tamponi")
     norm = lambda rows: sorted(tuple(v or "" for v in r) for r in rows)  # an empty text reads back as null
     assert norm(staged.collect()) == norm(source.collect())
+
+
+def test_reporting_gaps(spark, tables):
+    row = counters.counter_feed_gaps(spark, tables).collect()[0]
+    assert (row.first_day, row.last_day, row.days, row.missing_days, row.gaps) == (
+        dt.date(2020, 12, 30), dt.date(2021, 1, 5), 6, 1, 1)

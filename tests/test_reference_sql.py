@@ -16,6 +16,7 @@ CASES = {
     "weekly_counter_means": (counters.weekly_counter_means, oracle.WEEKLY_COUNTER_MEANS_SQL),
     "national_weekly_counter_means": (counters.national_weekly_counter_means,
                                       oracle.NATIONAL_WEEKLY_COUNTER_MEANS_SQL),
+    "counter_feed_gaps": (counters.counter_feed_gaps, oracle.COUNTER_FEED_GAPS_SQL),
     "load_regions": (continents.load_regions, oracle.LOAD_REGIONS_SQL),
     "panel_cumulative_long": (panel.panel_cumulative_long, oracle.PANEL_CUMULATIVE_LONG_SQL),
     "panel_daily_increments": (panel.panel_daily_increments, oracle.PANEL_DAILY_INCREMENTS_SQL),
