@@ -19,9 +19,14 @@ from pyspark.sql import functions as F
 
 def calendar_delta(df: DataFrame, keys, day: str, measures, suffix: str = "_inc") -> DataFrame:
     keys = list(keys)
-    previous = df.select(*keys, F.date_add(F.col(day), 1).alias(day),
+    previous = df.select(*[F.col(k).alias(f"_prev_key_{k}") for k in keys],
+                         F.date_add(F.col(day), 1).alias("_prev_day"),
                          *[F.col(m).alias(f"_prev_{m}") for m in measures])
-    joined = df.join(previous, [*keys, day], "left")
+    # Null-safe equality infers no extra filter on the shifted side, so both
+    # sides stay the same subplan and its exchange is computed once.
+    on = [df[k].eqNullSafe(previous[f"_prev_key_{k}"]) for k in keys]
+    on.append(df[day].eqNullSafe(previous["_prev_day"]))
+    joined = df.join(previous, on, "left")
     deltas = [(F.col(m) - F.coalesce(F.col(f"_prev_{m}"), F.lit(0))).alias(m + suffix)
               for m in measures]
     return joined.select(*df.columns, *deltas)

@@ -46,8 +46,9 @@ def with_continent(top: DataFrame, regions: DataFrame) -> DataFrame:
 def continent_series(series: DataFrame, top: DataFrame, regions: DataFrame, k: int) -> DataFrame:
     """Daily arrays of the ranked areas, one row per (area, continent)."""
     ranked = join_bounded(series.select("state", "country", "daily"),
-                          top.select("state", "country"), ["state", "country"], "inner", row_bound=k)
-    return ranked.join(regions, "country", "inner")
+                          top.select("state", "country"), ["state", "country"], "inner", row_bound=k,
+                          null_safe=True)
+    return join_bounded(ranked, regions, ["country"], "inner", null_safe=True)
 
 
 def continent_totals(matched: DataFrame, axis: DateAxis) -> DataFrame:
