@@ -85,9 +85,16 @@ def drop_header_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.drop_header_rows(read_feed(spark, tables_dir))
 
 
-def quarantine_counter_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows set apart because their report time is not a valid timestamp."""
-    return C.quarantine_rows(read_feed(spark, tables_dir))
+def quarantine_counter_rows(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Rows set apart because their report time is not a valid timestamp.
+
+    They are written unchanged to their own Parquet table, apart from the
+    loaded rows, and returned as written.
+    """
+    feed = read_feed(spark, tables_dir)
+    path = out_path or new_run_dir(spark, "quarantine")
+    C.quarantine_rows(feed).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(feed.schema).parquet(path)
 
 
 def load_counters(spark: SparkSession, tables_dir: str) -> DataFrame:

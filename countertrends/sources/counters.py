@@ -20,6 +20,20 @@ FEED_TEXT_COLUMNS = (
 STAGED_COLUMNS = ("data", "dimessi_guariti", "tamponi")
 
 
+def read_feed_csv(spark, path: str) -> DataFrame:
+    """Raw feed CSV files (header line, quoted fields, notes over several lines).
+
+    All fields are text.  Files without a ``received_at`` column take the
+    modification time of the file they came from, so reports in later
+    files win over earlier ones for the same area and day.
+    """
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+           .option("inferSchema", False).csv(path))
+    if "received_at" in raw.columns:
+        return raw.withColumn("received_at", F.col("received_at").cast("timestamp"))
+    return raw.withColumn("received_at", F.col("_metadata.file_modification_time"))
+
+
 def drop_header_rows(feed: DataFrame, columns=FEED_TEXT_COLUMNS) -> DataFrame:
     """Every row except copies of the header line; repeated rows are kept."""
     return feed.filter(~is_header_copy(columns))

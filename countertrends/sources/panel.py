@@ -23,17 +23,23 @@ from countertrends.functions.calendar import month_start, week_label, week_start
 from countertrends.functions.names import area_key, is_country_level, normalize_name
 
 FIRST_DATE_COLUMN = 4
+# Date column labels: d_yyyy_MM_dd (Parquet tables) or M/d/yy and M/d/yyyy (CSV feeds).
 LABEL_PATTERN = re.compile(r"^d_([0-9]{4})_([0-9]{2})_([0-9]{2})$")
+SLASH_LABEL_PATTERN = re.compile(r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})$")
 
 
 def parse_label(label: str) -> dt.date | None:
-    match = LABEL_PATTERN.match(label)
-    if not match:
-        return None
     try:
-        return dt.date(*(int(g) for g in match.groups()))
+        match = LABEL_PATTERN.match(label)
+        if match:
+            return dt.date(*(int(g) for g in match.groups()))
+        match = SLASH_LABEL_PATTERN.match(label)
+        if match:
+            month, day, year = (int(g) for g in match.groups())
+            return dt.date(year + 2000 if year < 100 else year, month, day)
     except ValueError:
         return None
+    return None
 
 
 @dataclass(frozen=True)
@@ -91,6 +97,17 @@ def date_labels(panel: DataFrame, first_date_col: int = FIRST_DATE_COLUMN) -> li
     return panel.columns[first_date_col:]
 
 
+def read_panel_csv(spark, path: str) -> DataFrame:
+    """A wide panel CSV with a header; quoted fields may hold commas.
+
+    Every field is read as text.  The loader casts the day columns to
+    64-bit integers with ANSI rules, so a cell that is not a whole number
+    fails the load instead of turning into a wrong count.
+    """
+    return (spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
+            .option("mode", "FAILFAST").csv(path))
+
+
 def label_problems(labels) -> list[str]:
     """Labels that are not a valid date or not the day after their left neighbour."""
     problems, previous = [], None
@@ -114,7 +131,10 @@ def date_axis_table(spark, labels) -> DataFrame:
     """
     labels = list(labels)
     label = F.expr(f"element_at({_label_array_sql(labels)}, CAST(id + 1 AS INT))")
-    day = F.try_to_date(F.regexp_extract("label", r"^d_([0-9]{4}_[0-9]{2}_[0-9]{2})$", 1), "yyyy_MM_dd")
+    day = F.coalesce(
+        F.try_to_date(F.regexp_extract("label", r"^d_([0-9]{4}_[0-9]{2}_[0-9]{2})$", 1), "yyyy_MM_dd"),
+        F.when(F.col("label").rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"), F.try_to_date("label", "M/d/yy")),
+        F.when(F.col("label").rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date("label", "M/d/yyyy")))
     return (spark.range(len(labels), numPartitions=1)
             .select(F.col("id").cast("int").alias("pos"), label.alias("label"))
             .withColumn("day", day)
