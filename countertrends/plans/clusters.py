@@ -43,6 +43,12 @@ def top_points(spark: SparkSession, tables_dir: str, top: int = TOP_TRENDS_PER_M
     return rank_top_trends_per_month(monthly, top), months
 
 
+def written_monthly_points(spark: SparkSession, tables_dir: str):
+    """Every area's monthly slope, written once for reports that reuse it."""
+    monthly, months = monthly_points(spark, tables_dir)
+    return KM.materialize(monthly, "monthly-points"), months
+
+
 def written_top_points(spark: SparkSession, tables_dir: str, top: int = TOP_TRENDS_PER_MONTH):
     """The monthly top points written once to the checkpoint folder.
 
@@ -60,8 +66,13 @@ def trend_cluster_seeds(spark: SparkSession, tables_dir: str, k: int = K,
 
 
 def lloyd_top(spark: SparkSession, tables_dir: str, k: int = K, iterations: int = ITERATIONS,
-              top: int = TOP_TRENDS_PER_MONTH):
-    points, months = written_top_points(spark, tables_dir, top)
+              top: int = TOP_TRENDS_PER_MONTH, monthly=None):
+    """Lloyd's k-means on the monthly top points (taken from ``monthly`` when given)."""
+    if monthly is None:
+        points, months = written_top_points(spark, tables_dir, top)
+    else:
+        monthly, months = monthly
+        points = KM.materialize(rank_top_trends_per_month(monthly, top), "top-points")
     seeds = KM.ranked_seeds(points, MONTH, "slope", k)
     return KM.lloyd(points, seeds, MONTH, "slope", iterations, group_bound=months, k=k,
                     points_written=True)
@@ -86,8 +97,8 @@ def monthly_trend_clusters(spark: SparkSession, tables_dir: str, out_path: str |
 
 def assign_all_areas_to_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every area's monthly slope placed at the nearest final top-50 centroid."""
-    monthly, months = monthly_points(spark, tables_dir)
-    _, centroids = lloyd_top(spark, tables_dir)
+    monthly, months = written_monthly_points(spark, tables_dir)
+    _, centroids = lloyd_top(spark, tables_dir, monthly=(monthly, months))
     centroids = KM.materialize(centroids.select(*MONTH, "cluster", "centroid"), "final-centroids")
     assigned = KM.assign(monthly, centroids, MONTH, "slope", group_bound=months)
     return assigned.select(*MONTH, "state", "country", "slope", "cluster", "distance")
@@ -96,8 +107,7 @@ def assign_all_areas_to_clusters(spark: SparkSession, tables_dir: str) -> DataFr
 def monthly_trend_clusters_all_areas(spark: SparkSession, tables_dir: str, k: int = K,
                                      iterations: int = ITERATIONS) -> DataFrame:
     """Lloyd's k-means per month over every area's slope (no top cut)."""
-    monthly, months = monthly_points(spark, tables_dir)
-    monthly = KM.materialize(monthly, "monthly-points")
+    monthly, months = written_monthly_points(spark, tables_dir)
     ranked = KM.global_ranks(monthly, MONTH, trend_order())
     seeds = KM.ranked_seeds(ranked, MONTH, "slope", k)
     assigned, _ = KM.lloyd(monthly, seeds, MONTH, "slope", iterations, group_bound=months, k=k,
@@ -118,7 +128,7 @@ def lloyd_clusters_random_seeds(spark: SparkSession, tables_dir: str, seed: int
 def _ml_models(spark: SparkSession, tables_dir: str, k: int, max_iter: int, seed: int):
     """One library k-means fit per month on that month's top points."""
     series, axis = panel_series(spark, tables_dir)
-    monthly = monthly_trend(series, axis).filter(F.col("slope").isNotNull())
+    monthly = KM.materialize(monthly_trend(series, axis).filter(F.col("slope").isNotNull()), "monthly-points")
     points = KM.materialize(rank_top_trends_per_month(monthly, TOP_TRENDS_PER_MONTH), "ml-points")
     # At most one row per calendar month of the date axis.
     present = {r[0] for r in points.select("month_start").distinct().collect()}

@@ -2,7 +2,7 @@
 
 Jobs never pick a machine-local folder on a cluster: results, checkpoints
 and streaming state go under ``spark.checkpoint.dir`` (or the folder named
-by ``countertrends.work.dir``), which a cluster points at shared storage.
+by ``spark.countertrends.work.dir``), which a cluster points at shared storage.
 Only a local-mode session without either setting gets a fresh temporary
 folder, as tests need.
 """
@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-WORK_DIR_CONF = "countertrends.work.dir"
+WORK_DIR_CONF = "spark.countertrends.work.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings the jobs are written for.

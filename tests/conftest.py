@@ -12,7 +12,7 @@ def spark():
     session = build_session("local[4]", "countertrends-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": f"{scratch}/checkpoint",
-        "countertrends.work.dir": f"{scratch}/work",
+        "spark.countertrends.work.dir": f"{scratch}/work",
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session
