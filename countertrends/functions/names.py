@@ -22,6 +22,12 @@ def normalize_name(c: Column | str) -> Column:
     return F.trim(spaced)
 
 
+def scrub_commas(c: Column | str) -> Column:
+    """Each comma becomes a space, so the field cannot split a CSV line; NULL stays NULL."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.translate(col, ",", " ")
+
+
 def is_country_level(state: Column | str) -> Column:
     """True when a state is missing, so the row describes its whole country."""
     col = F.col(state) if isinstance(state, str) else state

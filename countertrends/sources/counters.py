@@ -67,11 +67,13 @@ def project_staged(feed: DataFrame) -> DataFrame:
 def write_staged(df: DataFrame, path: str) -> None:
     """Write a CSV folder with a header line; fields are quoted when needed.
 
-    ``escape='"'`` doubles embedded quotes (RFC 4180) and ``multiLine`` on
-    read-back restores fields holding newlines.
+    ``escape='"'`` doubles embedded quotes (RFC 4180), white space around
+    a field is kept (the writer would trim it by default), and
+    ``multiLine`` on read-back restores fields holding newlines.
     """
     (df.write.mode("errorifexists")
-       .option("header", True).option("escape", '"').option("quoteAll", False)
+       .option("header", True).option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countertrends.functions.calendar import month_start, week_label, week_start
-from countertrends.functions.names import area_key, is_country_level, normalize_name
+from countertrends.functions.names import area_key, is_country_level, normalize_name, scrub_commas
 
 FIRST_DATE_COLUMN = 4
 # Date column labels: d_yyyy_MM_dd (Parquet tables) or M/d/yy and M/d/yyyy (CSV feeds).
@@ -108,6 +108,17 @@ def read_panel_csv(spark, path: str) -> DataFrame:
             .option("mode", "FAILFAST").csv(path))
 
 
+def stage_panel_csv(panel: DataFrame, path: str, name_columns=("state", "country")) -> None:
+    """Write the panel as CSV with a header, commas in the name fields scrubbed.
+
+    Only the name columns change; the folder must not exist yet.
+    """
+    scrubbed = panel.select(*[scrub_commas(f"`{c}`").alias(c) if c in name_columns else F.col(f"`{c}`")
+                              for c in panel.columns])
+    (scrubbed.write.mode("errorifexists").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
 def label_problems(labels) -> list[str]:
     """Labels that are not a valid date or not the day after their left neighbour."""
     problems, previous = [], None

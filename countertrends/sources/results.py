@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 
 def write_result(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").option("header", False).csv(path)
+    (df.write.mode("errorifexists").option("header", False)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .csv(path))
 
 
 def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:

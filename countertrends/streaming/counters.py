@@ -64,7 +64,7 @@ def start_latest(feed: DataFrame, table: str, checkpoint: str, weekly_table: str
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("area", "day", "healed", "swabs", "received_at", "reports")
-        keyed_table.write_batch(changed, table, batch_id)
+        keyed_table.write_batch(changed, table, batch_id, partition_by="day")
         if weekly_table:
             _refresh_weeks(spark, changed, table, weekly_table, batch_id)
 
@@ -79,10 +79,14 @@ def _refresh_weeks(spark: SparkSession, changed: DataFrame, table: str, weekly_t
     """Recompute the weeks touched by changed days (the day itself and the next day)."""
     touched = (changed.select("area", F.explode(F.array(F.col("day"), F.date_add("day", 1))).alias("day"))
                .select("area", week_start("day").alias("week_start")).distinct())
-    areas = touched.select("area").distinct()
-    current = keyed_table.read_current(spark, table, ["area", "day"], LATEST_VALUES)
-    # Only the affected areas are differenced; the key set is bounded by one batch.
-    affected = join_bounded(current, areas, "area", "left_semi")
+    span = touched.agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi")).first()
+    if span is None or span["lo"] is None:
+        return
+    # The touched weeks need their own days and the day before each week;
+    # the table is laid out by day, so the range prunes all other days.
+    days = F.col("day").between(F.date_sub(F.lit(span["lo"]), 1), F.date_add(F.lit(span["hi"]), 6))
+    current = keyed_table.read_current(spark, table, ["area", "day"], LATEST_VALUES, where=days)
+    affected = join_bounded(current, touched.select("area").distinct(), "area", "left_semi")
     weeks = CN.weekly_means(CN.daily_increments(affected))
     refreshed = weeks.join(touched, ["area", "week_start"], "left_semi")
     keyed_table.write_batch(refreshed, weekly_table, batch_id)

@@ -1,10 +1,11 @@
 """A keyed table that streaming jobs upsert into, batch by batch.
 
-Every micro-batch writes its rows to ``<table>/batch=<id>``, overwriting
-that folder if the batch is replayed after a failure, so a replay is
-idempotent.  Rows carry the full current value of their key (streaming
-aggregations in ``update`` mode emit whole values, not deltas), so reading
-the table takes, per key, the row of the highest batch id.  A connector
+Every micro-batch appends its rows to ``<table>/batch=<id>``.  Rows carry
+the full current value of their key (streaming aggregations in ``update``
+mode emit whole values, not deltas), and a batch replayed after a failure
+emits the same rows again, so reading the table takes, per key, the row of
+the highest batch id: a replay only adds identical copies, and nothing is
+ever deleted.  A connector
 with native upserts (a wide-column store, a table format with MERGE) can
 replace this folder layout without changing the jobs.
 """
@@ -17,14 +18,24 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "batch"
 
 
-def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+def write_batch(rows: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Write one batch's rows; ``partition_by`` lays them out by that column too."""
+    writer = rows.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{table.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
 
-def read_current(spark: SparkSession, table: str, keys, schema: str) -> DataFrame:
-    """The current row per key: the one written by the latest batch."""
+def read_current(spark: SparkSession, table: str, keys, schema: str, where=None) -> DataFrame:
+    """The current row per key: the one written by the latest batch.
+
+    ``where`` (a Column) restricts the keys read; a condition on a
+    partition column prunes whole folders.
+    """
     keys = list(keys)
     rows = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(table)
+    if where is not None:
+        rows = rows.filter(where)
     values = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
     return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])

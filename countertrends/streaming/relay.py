@@ -3,7 +3,7 @@
 The relay is stateless.  Messages of the result topic with a value become
 one cell each (row key ``topic:partition:offset``, family ``c``, qualifier
 ``pCol``, the value unchanged).  Every micro-batch is written with its
-batch id (replays overwrite), and the store keeps one cell per row key: a
+batch id (a replay adds identical copies), and the store keeps one cell per row key: a
 redelivered message writes the same row key again, which overwrites it.
 Progress is checkpointed, so a restart continues without loss or
 duplicate cells.  With a wide-column connector the batch writer puts the

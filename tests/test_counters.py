@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from countertrends.plans import counters
-from fixtures import counter_edge_feed, write_tables
+from fixtures import counter_edge_feed, feed_row, write_tables
 
 
 @pytest.fixture()
@@ -65,3 +65,14 @@ def test_reporting_gaps(spark, tables):
     row = counters.counter_feed_gaps(spark, tables).collect()[0]
     assert (row.first_day, row.last_day, row.days, row.missing_days, row.gaps) == (
         dt.date(2020, 12, 30), dt.date(2021, 1, 5), 6, 1, 1)
+
+
+def test_staged_text_keeps_spaces_quotes_and_newlines(spark, scratch_dir):
+    # made-up rows with padded, quoted and multi-line text
+    rows = [feed_row(" 2020-12-30T18:00:00", "AR1", " 12", "1.0 ", dt.datetime(2021, 1, 1)),
+            feed_row('say "hi", twice', "AR1", "a\nb", "", dt.datetime(2021, 1, 1)),
+            feed_row(None, "AR1", "n/a", None, dt.datetime(2021, 1, 1))]
+    tables = write_tables(spark, scratch_dir, feed=rows)
+    staged = counters.stage_counter_feed(spark, tables, f"{scratch_dir}/staged").collect()
+    norm = lambda rows: sorted(tuple("" if v is None else v for v in r) for r in rows)
+    assert norm(staged) == norm([(r[0], r[5], r[6]) for r in rows])

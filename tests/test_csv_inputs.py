@@ -73,3 +73,16 @@ def test_regions_csv(spark, scratch_dir):
     regions = load_regions(read_regions_csv(spark, _write(scratch_dir, "regions.csv", REGIONS_CSV)))
     assert sorted(tuple(r) for r in regions.collect()) == [
         ("atlantis", "east"), ("borduria", "west"), ("carpa upper", "west")]
+
+
+def test_staged_panel_reads_back(spark, scratch_dir):
+    raw = P.read_panel_csv(spark, _write(scratch_dir, "panel.csv", PANEL_CSV))
+    P.stage_panel_csv(raw, f"{scratch_dir}/staged")
+    staged = P.read_panel_csv(spark, f"{scratch_dir}/staged")
+    countries = sorted(r.country for r in staged.collect())
+    assert "Carpa  Upper" in countries
+    assert staged.columns == raw.columns
+    axis = P.date_axis(staged)
+    before = {(r.state, r.country): r.slope for r in series_trend(P.merge_areas(raw), axis).collect()}
+    after = {(r.state, r.country): r.slope for r in series_trend(P.merge_areas(staged), axis).collect()}
+    assert before == after
