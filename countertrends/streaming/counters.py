@@ -28,6 +28,8 @@ from countertrends.sources.tables import COUNTER_FEED
 from countertrends.streaming import keyed_table
 
 LATEST_VALUES = "area string, day date, healed bigint, swabs bigint, received_at timestamp, reports bigint"
+# The current-report table is laid out by ISO week of the day.
+LATEST_LAYOUT = "week date"
 WEEKLY_VALUES = "area string, week_start date, week string, healed double, swabs double, days bigint"
 
 
@@ -64,7 +66,8 @@ def start_latest(feed: DataFrame, table: str, checkpoint: str, weekly_table: str
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("area", "day", "healed", "swabs", "received_at", "reports")
-        keyed_table.write_batch(changed, table, batch_id, partition_by="day")
+        keyed_table.write_batch(changed.withColumn("week", week_start("day")), table, batch_id,
+                                partition_by="week")
         if weekly_table:
             _refresh_weeks(spark, changed, table, weekly_table, batch_id)
 
@@ -83,9 +86,12 @@ def _refresh_weeks(spark: SparkSession, changed: DataFrame, table: str, weekly_t
     if span is None or span["lo"] is None:
         return
     # The touched weeks need their own days and the day before each week;
-    # the table is laid out by day, so the range prunes all other days.
-    days = F.col("day").between(F.date_sub(F.lit(span["lo"]), 1), F.date_add(F.lit(span["hi"]), 6))
-    current = keyed_table.read_current(spark, table, ["area", "day"], LATEST_VALUES, where=days)
+    # the table is laid out by week, so the range prunes all other weeks.
+    lo, hi = F.lit(span["lo"]), F.lit(span["hi"])
+    days = (F.col("week").between(F.date_sub(lo, 7), hi)
+            & F.col("day").between(F.date_sub(lo, 1), F.date_add(hi, 6)))
+    current = keyed_table.read_current(spark, table, ["area", "day"], LATEST_VALUES, where=days,
+                                       layout=LATEST_LAYOUT)
     affected = join_bounded(current, touched.select("area").distinct(), "area", "left_semi")
     weeks = CN.weekly_means(CN.daily_increments(affected))
     refreshed = weeks.join(touched, ["area", "week_start"], "left_semi")
@@ -104,7 +110,8 @@ def run_latest_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
 def counter_feed_latest_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current report per (area, day) after the whole feed was streamed."""
     base = run_latest_stream(spark, tables_dir, out_dir)
-    return keyed_table.read_current(spark, f"{base}/latest", ["area", "day"], LATEST_VALUES)
+    return keyed_table.read_current(spark, f"{base}/latest", ["area", "day"], LATEST_VALUES,
+                                    layout=LATEST_LAYOUT)
 
 
 def weekly_counter_means_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -20,22 +20,28 @@ BATCH_COLUMN = "batch"
 
 def write_batch(rows: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write one batch's rows; ``partition_by`` lays them out by that column too."""
-    writer = rows.write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        # one file per folder and batch
+        writer = rows.repartition(partition_by).write.mode("append").partitionBy(partition_by)
+    else:
+        writer = rows.write.mode("append")
     writer.parquet(f"{table.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
 
-def read_current(spark: SparkSession, table: str, keys, schema: str, where=None) -> DataFrame:
+def read_current(spark: SparkSession, table: str, keys, schema: str, where=None,
+                 layout: str | None = None) -> DataFrame:
     """The current row per key: the one written by the latest batch.
 
-    ``where`` (a Column) restricts the keys read; a condition on a
-    partition column prunes whole folders.
+    ``where`` (a Column) restricts the keys read; a condition on the
+    ``layout`` column (a partition column given as ``"name type"``)
+    prunes whole folders.  The layout column is not returned.
     """
     keys = list(keys)
-    rows = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(table)
+    extra = f", {layout}" if layout else ""
+    rows = spark.read.schema(f"{schema}{extra}, {BATCH_COLUMN} bigint").parquet(table)
     if where is not None:
         rows = rows.filter(where)
-    values = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
+    hidden = {BATCH_COLUMN, layout.split()[0]} if layout else {BATCH_COLUMN}
+    values = [c for c in rows.columns if c not in keys and c not in hidden]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
     return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])

@@ -29,7 +29,7 @@ def test_latest_stream_survives_restart(spark, data_root, scratch_dir):
         query = S.start_latest(S.feed_stream(spark, inbox, feed.schema, max_files_per_trigger=1),
                                table, checkpoint, weekly)
         query.awaitTermination()
-    got = keyed_table.read_current(spark, table, ["area", "day"], S.LATEST_VALUES)
+    got = keyed_table.read_current(spark, table, ["area", "day"], S.LATEST_VALUES, layout=S.LATEST_LAYOUT)
     want = counters.latest_reports(C.load_counters(feed))
     assert same_rows(spark_rows(got), spark_rows(want.select(*got.columns))) is None
     weeks = keyed_table.read_current(spark, weekly, ["area", "week_start"], S.WEEKLY_VALUES)
