@@ -4,7 +4,7 @@ Two definitions are supported:
 
 * ``truncated`` — the mean is ``floor(sum / days)`` widened to double and
   the deviation is ``sqrt(sum((v - mean)^2) / days)`` around that
-  truncated mean (the project's original report),
+  truncated mean (the published continent report),
 * ``exact`` — the arithmetic mean and the population deviation.
 
 Both are computed from exact integer sums (count, sum, sum of squares in

@@ -61,3 +61,20 @@ def monthly_trend(series: DataFrame, axis: DateAxis, keys=("state", "country"),
                       f"'slope', {slope_sql(ys, span.length)})")
     return (series.select(*keys, F.expr(f"inline(array({', '.join(months)}))"))
             .select("month_start", "month", *keys, "days", "slope"))
+
+
+def weekly_trend(series: DataFrame, axis: DateAxis, keys=("state", "country"),
+                 values: str = "daily") -> DataFrame:
+    """Slope per (area, ISO week) of the daily counts in that week.
+
+    Like ``monthly_trend`` with weeks as the slices: daily values come from
+    the whole series, x is the day order within the week, NULL when the
+    week has fewer than two panel days.
+    """
+    weeks = []
+    for span in axis.weeks():
+        ys = f"slice({values}, {span.pos + 1}, {span.length})"
+        weeks.append(f"named_struct('week_start', DATE'{span.start.isoformat()}', "
+                     f"'days', {span.length}, 'slope', {slope_sql(ys, span.length)})")
+    return (series.select(*keys, F.expr(f"inline(array({', '.join(weeks)}))"))
+            .select("week_start", *keys, "days", "slope"))

@@ -282,3 +282,15 @@ SELECT area, min(day) AS first_day, max(day) AS last_day, count(*) AS days,
        CAST(count(*) FILTER (WHERE before_gap) - 1 AS BIGINT) AS gaps
 FROM marked GROUP BY area
 """
+
+WEEKLY_STATE_TRENDS_SQL = f"""
+WITH {_PANEL_CTES},
+wdaily AS (
+  SELECT *, CAST(date_trunc('week', day) AS DATE) AS week_start,
+         pos - min(pos) OVER (PARTITION BY state, country, date_trunc('week', day)) AS x
+  FROM daily)
+SELECT week_start, 'W' || weekofyear(week_start) AS week, state, country, CAST(count(*) AS INTEGER) AS days,
+  CAST(count(*) * sum(CAST(x AS HUGEINT) * daily) - sum(CAST(x AS HUGEINT)) * sum(CAST(daily AS HUGEINT)) AS DOUBLE)
+  / CAST(nullif(count(*) * sum(CAST(x AS HUGEINT) * x) - sum(CAST(x AS HUGEINT)) * sum(CAST(x AS HUGEINT)), 0) AS DOUBLE) AS slope
+FROM wdaily GROUP BY week_start, state, country
+"""

@@ -9,7 +9,8 @@ from countertrends.operators.arrays import sum_by_position
 from countertrends.operators.ranking import top_trends as rank_top_trends
 from countertrends.operators.ranking import top_trends_per_month as rank_top_trends_per_month
 from countertrends.operators.stats import series_weekly_stats
-from countertrends.operators.trends import monthly_trend, series_trend
+from countertrends.functions.calendar import week_label
+from countertrends.operators.trends import monthly_trend, series_trend, weekly_trend
 from countertrends.sources import panel as P
 from countertrends.sources.tables import CASE_PANEL, read_table
 
@@ -94,3 +95,11 @@ def state_weekly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per area and ISO week: max, min, mean and population deviation of daily counts."""
     series, axis = panel_series(spark, tables_dir)
     return series_weekly_stats(series, axis)
+
+
+def weekly_state_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares trend of each area's daily counts within each ISO week."""
+    series, axis = panel_series(spark, tables_dir)
+    trends = weekly_trend(series, axis)
+    return trends.select("week_start", week_label("week_start").alias("week"), "state", "country",
+                         "days", "slope")

@@ -24,6 +24,7 @@ CASES = {
     "panel_entities": (panel.panel_entities, oracle.PANEL_ENTITIES_SQL),
     "state_trends": (panel.state_trends, oracle.STATE_TRENDS_SQL),
     "monthly_state_trends": (panel.monthly_state_trends, oracle.MONTHLY_STATE_TRENDS_SQL),
+    "weekly_state_trends": (panel.weekly_state_trends, oracle.WEEKLY_STATE_TRENDS_SQL),
     "top_trends": (panel.top_trends, oracle.TOP_TRENDS_SQL),
     "top_trends_per_month": (panel.top_trends_per_month, oracle.TOP_TRENDS_PER_MONTH_SQL),
     "top_trends_with_continent": (continents.top_trends_with_continent, oracle.TOP_TRENDS_WITH_CONTINENT_SQL),
