@@ -58,6 +58,7 @@ def continent_totals(matched: DataFrame, axis: DateAxis) -> DataFrame:
 
 
 def top_trends_with_continent(spark: SparkSession, tables_dir: str, k: int = TOP_TRENDS) -> DataFrame:
+    """The k steepest areas with their continents; unmatched areas drop after using a slot."""
     series, axis = panel_series(spark, tables_dir)
     top = rank_top_trends(series_trend(series, axis), k)
     return with_continent(top, read_regions(spark, tables_dir))
@@ -70,6 +71,7 @@ def _top_continent_totals(spark: SparkSession, tables_dir: str, k: int) -> DataF
 
 
 def continent_daily_totals(spark: SparkSession, tables_dir: str, k: int = TOP_TRENDS) -> DataFrame:
+    """Per continent and day, the summed daily counts of its matched top-k areas."""
     return _top_continent_totals(spark, tables_dir, k)
 
 
@@ -90,6 +92,7 @@ def continent_weekly_stats(spark: SparkSession, tables_dir: str, out_path: str |
 
 
 def continent_weekly_stats_exact(spark: SparkSession, tables_dir: str, k: int = TOP_TRENDS) -> DataFrame:
+    """The continent weekly statistics with the exact mean and population deviation."""
     return continent_weekly_stats_frame(spark, tables_dir, k, mode="exact")
 
 

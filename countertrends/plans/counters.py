@@ -82,6 +82,7 @@ def weekly_counter_means_frame(feed: DataFrame) -> DataFrame:
 # -- reports -----------------------------------------------------------------
 
 def drop_header_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed without the header-line copies that concatenated files leave behind."""
     return C.drop_header_rows(read_feed(spark, tables_dir))
 
 
@@ -98,6 +99,7 @@ def quarantine_counter_rows(spark: SparkSession, tables_dir: str, out_path: str
 
 
 def load_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed daily rows (area, day, healed, swabs, received_at); bad counter text reads as 0."""
     return C.load_counters(read_feed(spark, tables_dir))
 
 
@@ -110,10 +112,12 @@ def counter_feed_latest(spark: SparkSession, tables_dir: str, out_path: str | No
 
 
 def counter_daily_increments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current report per area and day with its increments from the previous calendar day."""
     return daily_increments(latest_reports(C.load_counters(read_feed(spark, tables_dir))))
 
 
 def weekly_counter_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summed increments per area and ISO week, with the number of days reported."""
     return weekly_totals(counter_daily_increments(spark, tables_dir))
 
 
@@ -125,6 +129,7 @@ def weekly_counter_means(spark: SparkSession, tables_dir: str, out_path: str | N
 
 
 def national_weekly_counter_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly mean increments of all areas' counters summed per day."""
     latest = latest_reports(C.load_counters(read_feed(spark, tables_dir)))
     return weekly_means(national_increments(latest), keys=())
 

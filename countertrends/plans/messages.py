@@ -111,8 +111,10 @@ def delivery_audit(messages: DataFrame, block: int = AUDIT_BLOCK) -> DataFrame:
 
 
 def decode_result_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result messages on the topic parsed back into typed rows of their layouts."""
     return decode_messages(read_messages(spark, tables_dir))
 
 
 def topic_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: counts, redeliveries, offset gaps, late timestamps, null keys and values."""
     return delivery_audit(read_messages(spark, tables_dir))

@@ -49,26 +49,31 @@ def panel_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def panel_cumulative_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One merged cumulative value per area and panel day (the panel unpivoted)."""
     series, axis = panel_series(spark, tables_dir)
     return P.cumulative_long(series, axis)
 
 
 def panel_daily_increments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts per area and day; a fall in the cumulative series counts as zero."""
     series, axis = panel_series(spark, tables_dir)
     return P.daily_long(series, axis)
 
 
 def panel_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which an area's cumulative count fell, with the fall the daily series hides."""
     series, axis = panel_series(spark, tables_dir)
     return P.corrections(series, axis)
 
 
 def state_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares slope of each area's daily counts over the whole date span."""
     series, axis = panel_series(spark, tables_dir)
     return series_trend(series, axis)
 
 
 def monthly_state_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares slope of each area's daily counts within each calendar month."""
     series, axis = panel_series(spark, tables_dir)
     return monthly_trend(series, axis)
 
