@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countertrends.llm import decontamination, exact_duplicates, line_dedup, token_counts
+from countertrends.llm import (
+    decontamination, exact_duplicates, line_dedup, near_duplicates, quality, token_counts, toxicity)
+from countertrends.operators.materialize import materialize
 from countertrends.sources.tables import read_table
 
 
@@ -42,3 +44,54 @@ def page_texts_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "pages").select(
         "page_id", line_dedup.page_host(F.col("url")).alias("host"), line_dedup.html_lines(F.col("html")).alias("text"))
     return line_dedup.drop_boilerplate(pages, "host")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents whose three-word shingles agree by 85 % or more."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"), words=3, percent=85)
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fifth of the ids, whose labels no classifier learns from."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 0
+
+
+def _some(ids: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` rows, the same ones whatever the order of the table."""
+    return ids.where(~held_out(F.col("doc_id"))).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+
+
+def learn_quality(spark: SparkSession, root: str) -> quality.NeighbourVote:
+    """The quality classifier, from up to 8,192 labelled documents outside the held-out fifth."""
+    labels = read_table(spark, root, "labels").where("quality IS NOT NULL").select("doc_id", F.col("quality").alias("label"))
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return quality.fit_quality(docs.join(F.broadcast(_some(labels, quality.MAX_LABELLED)), "doc_id"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of each document; 0.3 or more counts as good."""
+    scored = quality.quality_scores(read_table(spark, root, "documents"), learn_quality(spark, root))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def learn_toxicity(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
+    """The toxicity classifier, from up to 8,000 toxic and 16,000 other documents outside the held-out fifth.
+
+    The class prior is the share of toxic documents among the labelled ones
+    outside that fifth.
+    """
+    labels = read_table(spark, root, "labels").where(~held_out(F.col("doc_id")))
+    prior = labels.agg(F.avg(F.when(F.col("toxic") == 1, 1.0).when(F.col("toxic") == 0, 0.0))).first()[0] or 0.0
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    toxic = _some(labels.where("toxic = 1").select("doc_id"), toxicity.MAX_TOXIC)
+    other = _some(docs.select("doc_id"), toxicity.MAX_UNLABELLED)
+    picked = toxic.withColumn("toxic", F.lit(True)).union(other.withColumn("toxic", F.lit(False)))
+    return toxicity.fit_toxicity(materialize(docs.join(F.broadcast(picked), "doc_id").select("text", "toxic"), "texts"), prior)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of each document; 0.5 or more counts as toxic."""
+    scored = toxicity.toxicity_scores(read_table(spark, root, "documents"), learn_toxicity(spark, root))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
