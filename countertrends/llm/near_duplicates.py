@@ -9,9 +9,11 @@
    on ``matches`` of 16 values, they meet within the first
    ``16 - matches + 1`` of them, in any order that all documents share.
    Long lists of common values are skipped that way.
-3. In each list, every document is first compared with the smallest one.
-   Then only documents that are still in different components are compared
-   with each other, so a large group of copies is not expanded into pairs.
+3. Shingles that no other posted document has count against all pairs of
+   their document.  In each list, the document with the fewest of them is
+   compared with all others.  Then only documents that are still in
+   different components are compared with each other, so a large group of
+   copies is not expanded into pairs.
 4. A pair that agrees on enough coordinates is a link only if the whole
    shingle sets are similar enough.
 """
@@ -91,15 +93,37 @@ def _agreeing(left: str, right: str, matches: int) -> Column:
     return reduce(add, [(F.col(f"{left}.{c}") == F.col(f"{right}.{c}")).cast("int") for c in _VALUES]) >= matches
 
 
-def pairs_with_first(lists: DataFrame, matches: int) -> DataFrame:
-    """Candidate pairs ``a`` < ``b`` of each list's smallest document with the others."""
-    first = lists.groupBy("i", "value").agg(F.min(F.struct("doc_id", *_VALUES)).alias("first")).select("i", "value", "first.*")
-    return (lists.alias("r").join(first.alias("l"), ["i", "value"])
-            .where((F.col("l.doc_id") < F.col("r.doc_id")) & _agreeing("l", "r", matches))
+def own_shingles(texts: DataFrame, words: int) -> DataFrame:
+    """``doc_id`` and ``own``: how many of its shingles are in no other of these texts, where there are any."""
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, slice_texts in text_slices(batches, "text"):
+            sets = shingle_sets(slice_texts, words)
+            sizes = np.array([len(s) for s in sets])
+            ids = rows.column("doc_id").take(pa.array(np.repeat(np.arange(len(sets)), sizes)))
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(np.concatenate(sets).view(np.int64))], ["doc_id", "shingle"])
+
+    rows = texts.mapInArrow(explode, f"doc_id {id_type}, shingle bigint")
+    once = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("doc_id"))
+    return once.where("docs = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
+
+
+def _possible(percent: int) -> Column:
+    """Whether the sizes of two documents, and the shingles that only one of them has, allow enough similarity."""
+    return F.expr(f"100 * least(l.n - l.own, r.n - r.own) >= {percent} * greatest(l.n + r.own, r.n + l.own)")
+
+
+def pairs_with_first(lists: DataFrame, percent: int, matches: int) -> DataFrame:
+    """Candidate pairs ``a``, ``b`` of each list's most typical document, with the fewest shingles of its own, and the others."""
+    first = lists.groupBy("i", "value").agg(F.min(F.struct("own", "doc_id", "n", *_VALUES)).alias("first"))
+    return (lists.alias("r").join(first.select("i", "value", "first.*").alias("l"), ["i", "value"])
+            .where((F.col("l.doc_id") != F.col("r.doc_id")) & _possible(percent) & _agreeing("l", "r", matches))
             .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct())
 
 
-def pairs_across(lists: DataFrame, roots: DataFrame, matches: int) -> DataFrame:
+def pairs_across(lists: DataFrame, roots: DataFrame, percent: int, matches: int) -> DataFrame:
     """Candidate pairs ``a`` < ``b`` that share a list but not a component, each from the first list they share."""
     placed = lists.join(roots.select(F.col("a").alias("doc_id"), F.col("b").alias("root")), "doc_id", "left").withColumn(
         "root", F.coalesce("root", "doc_id"))
@@ -110,7 +134,7 @@ def pairs_across(lists: DataFrame, roots: DataFrame, matches: int) -> DataFrame:
     earlier = F.expr("shiftleft(1, l.i) - 1")
     return (active.alias("l").join(active.alias("r"), (F.col("l.i") == F.col("r.i")) & (F.col("l.value") == F.col("r.value"))
                                    & (F.col("l.doc_id") < F.col("r.doc_id")) & (F.col("l.root") != F.col("r.root"))
-                                   & _agreeing("l", "r", matches)
+                                   & _possible(percent) & _agreeing("l", "r", matches)
                                    & (met.bitwiseAND(F.col("l.posted")).bitwiseAND(F.col("r.posted")).bitwiseAND(earlier) == 0))
             .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")))
 
@@ -151,13 +175,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     matches = match_threshold(percent)
     signed = materialize(document_signatures(docs, words), "signatures")
     classes = (signed.where("n_shingles > 0").groupBy("key1", "key2")
-               .agg(F.min("doc_id").alias("doc_id"), *[F.min(c).alias(c) for c in _VALUES]))
+               .agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"), *[F.min(c).alias(c) for c in _VALUES]))
     classes = materialize(classes, "classes")
     lists = materialize(inverted_lists(classes.where("doc_id IS NOT NULL"), matches), "lists")
     texts = materialize(docs.join(lists.select("doc_id").distinct(), "doc_id"), "texts")
-    near = materialize(confirmed(pairs_with_first(lists, matches), texts, words, percent), "near")
+    known = (lists.join(classes.select("doc_id", "n"), "doc_id").join(own_shingles(texts, words), "doc_id", "left")
+             .withColumn("own", F.coalesce("own", F.lit(0))))
+    lists = materialize(known.where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")), "lists")
+    near = materialize(confirmed(pairs_with_first(lists, percent, matches), texts, words, percent), "near")
     roots = connected_components(near)
-    rest = materialize(confirmed(pairs_across(lists, roots, matches), texts, words, percent), "near")
+    rest = materialize(confirmed(pairs_across(lists, roots, percent, matches), texts, words, percent), "near")
     roots = connected_components(roots.union(rest))
     placed = classes.select("key1", "key2", F.col("doc_id").alias("a")).join(roots, "a", "left").select(
         "key1", "key2", F.coalesce("b", "a").alias("root"))
