@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countertrends.llm import (
-    decontamination, exact_duplicates, line_dedup, near_duplicates, quality, token_counts, toxicity)
+    decontamination, exact_duplicates, line_dedup, near_duplicates, quality, sentencepieces,
+    token_counts, toxicity)
 from countertrends.operators.materialize import materialize
 from countertrends.sources.tables import read_table
 
@@ -95,3 +96,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     scored = toxicity.toxicity_scores(read_table(spark, root, "documents"), learn_toxicity(spark, root))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of each document, checked by decoding them."""
+    return sentencepieces.sentencepiece_tokens(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
