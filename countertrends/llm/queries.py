@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countertrends.llm import (
-    decontamination, exact_duplicates, line_dedup, near_duplicates, quality, sentencepieces,
-    token_counts, toxicity)
+    decontamination, exact_duplicates, line_dedup, near_duplicates, quality, repeated_passages,
+    sentencepieces, token_counts, toxicity)
 from countertrends.operators.materialize import materialize
 from countertrends.sources.tables import read_table
 
@@ -101,3 +101,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of each document, checked by decoding them."""
     return sentencepieces.sentencepiece_tokens(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the passages of documents before it."""
+    found = repeated_passages.without_repeats(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
