@@ -1,6 +1,6 @@
 """Removing byte strings that an earlier document already has.
 
-Two equal windows of 50 bytes contain the same 10-byte strings, so the one
+Two equal windows of 50 bytes contain the same 6-byte strings, so the one
 with the smallest hash, their anchor, is the same too.  Neighbouring windows
 mostly share an anchor.  Each such run of windows travels as one fragment of
 text to the group of its anchor, where all equal windows meet.  A group
@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countertrends.llm.texts import text_slices
-from countertrends.operators.materialize import materialize
 
 WINDOW = 50
-ANCHOR = 10
-GROUP_BYTES = 1_000_000
+ANCHOR = 6
+GROUP_BYTES = 4_000_000
 
 _BYTE = np.random.default_rng(20240301).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -65,8 +64,11 @@ def _fragments(texts: list[bytes], groups: int) -> tuple[np.ndarray, ...]:
     return group.astype(np.int64), text[first], starts[first] - begins[text[first]], length, data, starts[first]
 
 
+_PACKED = {"ids": np.int64, "starts": np.int32, "sizes": np.uint8, "text": np.uint8}
+
+
 def _send(groups: int):
-    names = ["group", "ids", "starts", "sizes", "text"]
+    codec = pa.Codec("zstd", compression_level=3)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, "text"):
@@ -80,23 +82,25 @@ def _send(groups: int):
             first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
             bounds = np.append(first, len(group))
             ids = rows.column("doc_id").to_numpy(zero_copy_only=False)[text]
-            joined = data[_ranges(at, size)]
-            ends = np.append(0, np.cumsum(size))[bounds]
-            packed = [pa.compress(joined[a:b].tobytes(), "zstd", asbytes=True) for a, b in zip(ends[:-1], ends[1:])]
-            offsets = pa.array(bounds, pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (ids, start.astype(np.int32), size.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([pa.array(group[first]), *lists, pa.array(packed, pa.binary())], names)
+            cuts = dict.fromkeys(_PACKED, bounds) | {"text": np.append(0, np.cumsum(size))[bounds]}
+            values = {"ids": ids, "starts": start, "sizes": size, "text": data[_ranges(at, size)]}
+            packed = [pa.array([codec.compress(values[c][a:b].astype(kind).tobytes(), asbytes=True)
+                                for a, b in zip(cuts[c][:-1], cuts[c][1:])], pa.binary()) for c, kind in _PACKED.items()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(group[first]), pa.array(np.diff(bounds)), pa.array(np.diff(cuts["text"])), *packed],
+                ["group", "fragments", "bytes", *_PACKED])
 
     return send
 
 
 def _repeats(rows: pa.Table) -> pa.RecordBatch:
     """The stretches of one group's fragments that documents with smaller ids have too."""
-    ids, starts, sizes = (rows.column(c).combine_chunks().flatten().to_numpy() for c in ("ids", "starts", "sizes"))
-    texts, first = [], 0
-    for packed, own in zip(rows.column("text").to_pylist(), rows.column("sizes").to_pylist()):
-        texts.append(pa.decompress(packed, sum(own), "zstd", asbytes=True))
-    data = np.frombuffer(b"".join(texts), np.uint8)
+    def unpacked(column: str) -> np.ndarray:
+        kind, counts = np.dtype(_PACKED[column]), rows.column("bytes" if column == "text" else "fragments").to_pylist()
+        parts = [pa.decompress(x, n * kind.itemsize, "zstd", asbytes=True) for x, n in zip(rows.column(column).to_pylist(), counts)]
+        return np.frombuffer(b"".join(parts), kind)
+
+    ids, starts, sizes, data = unpacked("ids"), unpacked("starts"), unpacked("sizes").astype(np.int64), unpacked("text")
     windows = sizes - WINDOW + 1
     fragment = np.repeat(np.arange(len(sizes)), windows)
     h = _hashes(data, WINDOW)[_ranges(np.cumsum(sizes) - sizes, windows)]
@@ -162,9 +166,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, total * 3 // GROUP_BYTES)
     fragments = rows.where("doc_id IS NOT NULL").mapInArrow(
-        _send(groups), "group bigint, ids array<bigint>, starts array<int>, sizes array<int>, text binary")
+        _send(groups), "group bigint, fragments bigint, bytes bigint, ids binary, starts binary, sizes binary, text binary")
     repeats = (fragments.repartition("group").sortWithinPartitions("group")
                .mapInArrow(_compare, "doc_id bigint, start int, end int"))
-    found = materialize(repeats, "repeats").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    found = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
     return rows.join(found, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(
         _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
