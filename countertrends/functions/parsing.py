@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Report times look like 2020-02-24T18:00:00 (no zone; only the day matters).
-REPORT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+REPORT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def int_or_zero(c: Column | str) -> Column:

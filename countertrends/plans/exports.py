@@ -9,8 +9,6 @@ position within its result, or as documents with named fields.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +17,10 @@ from countertrends.plans import clusters as CL
 from countertrends.plans import continents as CO
 from countertrends.plans import counters as CN
 from countertrends.plans.panel import read_panel
-from countertrends.session import new_run_dir
+from countertrends.session import new_run_dir, work_dir
 from countertrends.sources import panel as P
 from countertrends.sources import sinks
-from countertrends.sources.results import read_lines, read_result, write_result
+from countertrends.sources.results import read_lines, read_result, to_line, write_result
 
 RESULT_TOPIC = "hbase1"
 REPORTS = ("weekly_counter_means", "continent_weekly_stats", "monthly_trend_clusters",
@@ -108,7 +106,7 @@ def result_messages(spark: SparkSession, tables_dir: str, folders: dict[str, str
         keyed = with_ordinal(rows, order, "_pos")
         frames.append(keyed.select(F.lit(name).alias("source"), F.lit(RESULT_TOPIC).alias("topic"),
                                    F.col("_pos").cast("string").alias("key"),
-                                   F.to_csv(F.struct(*columns)).alias("value")))
+                                   to_line(columns).alias("value")))
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
@@ -128,19 +126,23 @@ def publish_results_to_topic(spark: SparkSession, tables_dir: str, out_dir: str
     return outbox.select("source", "topic", "key", "value")
 
 
-def export_documents(spark: SparkSession, result_path: str, name: str, collection: str) -> DataFrame:
-    """Append one document per result line to ``collection``; return this run's documents."""
+def export_documents(spark: SparkSession, result_path: str, name: str, collection: str,
+                     fmt: str = "json", options: dict | None = None) -> DataFrame:
+    """Append one document per result line to ``collection``; return the documents appended.
+
+    ``fmt`` and ``options`` name the document store's connector; the default
+    appends JSON lines to a folder.
+    """
     docs = sinks.to_documents(read_result(spark, result_path, SCHEMAS[name]), DOCUMENT_FIELDS[name])
-    run = f"{collection.rstrip('/')}/run={uuid.uuid4().hex}"
-    sinks.append_documents(docs, run)
-    return spark.read.schema(DOCUMENT_SCHEMAS[name]).json(run)
+    sinks.append_documents(docs, collection, fmt, options)
+    return docs
 
 
 def _export(spark: SparkSession, tables_dir: str, name: str, writer) -> DataFrame:
-    base = new_run_dir(spark, f"export-{name}")
-    result = f"{base}/{name}"
+    """Compute a result and append it to the one collection that all runs share."""
+    result = f"{new_run_dir(spark, f'export-{name}')}/{name}"
     writer(spark, tables_dir, result)
-    return export_documents(spark, result, name, f"{base}/collection")
+    return export_documents(spark, result, name, f"{work_dir(spark)}/collections/{name}")
 
 
 def export_counter_means_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

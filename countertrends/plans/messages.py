@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from countertrends.sources.tables import TOPIC_MESSAGES, read_table
 
 RESULT_TOPIC = "hbase1"
-WEEK_PATTERN = r"^W[0-9]+$"
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+WEEK_PATTERN = r"^W[0-9]+\z"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Offsets per block for the running-maximum scan of the delivery audit.
 AUDIT_BLOCK = 1 << 16
 

@@ -23,23 +23,26 @@ from countertrends.functions.calendar import month_start, week_label, week_start
 from countertrends.functions.names import area_key, is_country_level, normalize_name, scrub_commas
 
 FIRST_DATE_COLUMN = 4
-# Date column labels: d_yyyy_MM_dd (Parquet tables) or M/d/yy and M/d/yyyy (CSV feeds).
-LABEL_PATTERN = re.compile(r"^d_([0-9]{4})_([0-9]{2})_([0-9]{2})$")
-SLASH_LABEL_PATTERN = re.compile(r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})$")
+LABEL_PATTERN = re.compile(r"d_([0-9]{4})_([0-9]{2})_([0-9]{2})")
+# CSV feeds label their days M/d/yy or M/d/yyyy.
+SLASH_LABEL_PATTERN = re.compile(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})")
 
 
 def parse_label(label: str) -> dt.date | None:
+    """The day of a label ``d_yyyy_MM_dd``, or None."""
+    match = LABEL_PATTERN.fullmatch(label)
     try:
-        match = LABEL_PATTERN.match(label)
-        if match:
-            return dt.date(*(int(g) for g in match.groups()))
-        match = SLASH_LABEL_PATTERN.match(label)
-        if match:
-            month, day, year = (int(g) for g in match.groups())
-            return dt.date(year + 2000 if year < 100 else year, month, day)
+        return dt.date(*map(int, match.groups())) if match else None
     except ValueError:
         return None
-    return None
+
+
+def _csv_label(label: str) -> str:
+    match = SLASH_LABEL_PATTERN.fullmatch(label)
+    if not match:
+        return label
+    month, day, year = map(int, match.groups())
+    return f"d_{year + 2000 if year < 100 else year}_{month:02}_{day:02}"
 
 
 @dataclass(frozen=True)
@@ -102,10 +105,12 @@ def read_panel_csv(spark, path: str) -> DataFrame:
 
     Every field is read as text.  The loader casts the day columns to
     64-bit integers with ANSI rules, so a cell that is not a whole number
-    fails the load instead of turning into a wrong count.
+    fails the load instead of turning into a wrong count.  Day labels like
+    1/30/20 become d_2020_01_30.
     """
-    return (spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
-            .option("mode", "FAILFAST").csv(path))
+    panel = (spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
+             .option("mode", "FAILFAST").csv(path))
+    return panel.toDF(*map(_csv_label, panel.columns))
 
 
 def stage_panel_csv(panel: DataFrame, path: str, name_columns=("state", "country")) -> None:
@@ -142,10 +147,7 @@ def date_axis_table(spark, labels) -> DataFrame:
     """
     labels = list(labels)
     label = F.expr(f"element_at({_label_array_sql(labels)}, CAST(id + 1 AS INT))")
-    day = F.coalesce(
-        F.try_to_date(F.regexp_extract("label", r"^d_([0-9]{4}_[0-9]{2}_[0-9]{2})$", 1), "yyyy_MM_dd"),
-        F.when(F.col("label").rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"), F.try_to_date("label", "M/d/yy")),
-        F.when(F.col("label").rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date("label", "M/d/yyyy")))
+    day = F.try_to_date(F.regexp_extract("label", r"^d_([0-9]{4}_[0-9]{2}_[0-9]{2})\z", 1), "yyyy_MM_dd")
     return (spark.range(len(labels), numPartitions=1)
             .select(F.col("id").cast("int").alias("pos"), label.alias("label"))
             .withColumn("day", day)
@@ -199,7 +201,9 @@ def panel_violations(panel: DataFrame, first_date_col: int = FIRST_DATE_COLUMN)
 def _distinct_keyed(panel: DataFrame, labels, first_date_col: int) -> DataFrame:
     """Distinct input rows (raw fields plus the packed days) with their area key."""
     ids = [f"`{c}`" for c in panel.columns[:first_date_col]]
-    copies = panel.select(*ids, _date_array(labels).alias("_cum")).distinct()
+    counts = F.transform(_date_array(labels), lambda count: F.when(count >= 0, count).otherwise(
+        F.raise_error("a panel cell is null or negative; panel_violations lists such cells").cast("bigint")))
+    copies = panel.select(*ids, counts.alias("_cum")).distinct()
     return copies.select(area_key("state", "country").alias("state"),
                          normalize_name("country").alias("country"),
                          is_country_level("state").alias("_country_level"), "_cum")

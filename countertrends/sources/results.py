@@ -33,6 +33,6 @@ def read_lines(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     return out
 
 
-def to_line(df: DataFrame, columns) -> F.Column:
-    """A row's columns as one comma-joined CSV line (NULL fields stay empty)."""
-    return F.to_csv(F.struct(*columns))
+def to_line(columns) -> F.Column:
+    """A row's columns joined by commas as they are: no quoting, no trimming, NULL as empty text."""
+    return F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])

@@ -47,7 +47,8 @@ def feed_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
 def table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored feed table as a stream source."""
     schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{COUNTER_FEED}.parquet").schema
-    return feed_stream(spark, tables_dir, schema, file_glob=f"{COUNTER_FEED}.parquet")
+    # The pattern matches the table as one file and as a folder of part files.
+    return feed_stream(spark, f"{tables_dir.rstrip('/')}/{COUNTER_FEED}.parque[t]", schema)
 
 
 def latest_updates(feed: DataFrame) -> DataFrame:

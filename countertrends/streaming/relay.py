@@ -43,7 +43,8 @@ def message_stream(spark: SparkSession, folder: str, schema, file_glob: str | No
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{TOPIC_MESSAGES}.parquet").schema
-    return message_stream(spark, tables_dir, schema, file_glob=f"{TOPIC_MESSAGES}.parquet")
+    # The pattern matches the table as one file and as a folder of part files.
+    return message_stream(spark, f"{tables_dir.rstrip('/')}/{TOPIC_MESSAGES}.parque[t]", schema)
 
 
 def cells(messages: DataFrame, topic: str = RESULT_TOPIC) -> DataFrame:

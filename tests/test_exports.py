@@ -18,7 +18,7 @@ def _t(minutes):
 
 
 MESSAGES = [
-    ("hbase1", 0, 0, "0", "W9,11.857142857142858,3018.1428571428573,7", _t(0)),
+    ("hbase1", 0, 0, "0", "W9,12.5,3100.25,7", _t(0)),
     ("hbase1", 0, 1, "1", "east,W5,4,1,2.0,1.224744871391589", _t(1)),
     ("hbase1", 0, 1, "1", "east,W5,4,1,2.0,1.224744871391589", _t(1)),      # redelivered copy
     ("hbase1", 0, 3, "2", "1,north,0", _t(5)),
