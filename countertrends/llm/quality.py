@@ -99,6 +99,7 @@ def fit_quality(labelled: DataFrame) -> NeighbourVote:
             .limit(MAX_LABELLED + 1).mapInArrow(count, "counts binary, label int").toArrow())
     if len(rows) > MAX_LABELLED:
         raise ValueError(f"more than {MAX_LABELLED} labelled texts")
+    rows = rows.sort_by([("counts", "ascending"), ("label", "ascending")])  # so that equal input gives an equal model
     counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.float16).reshape(-1, PATTERNS)
     return NeighbourVote.fit(counts.astype(np.float32), np.array(rows.column("label").to_pylist()))
 

@@ -155,6 +155,7 @@ def fit_toxicity(texts: DataFrame, prior: float) -> ToxicityModel:
     rows = texts.limit(MAX_TOXIC + MAX_UNLABELLED + 1).mapInArrow(find, "found binary, toxic boolean").toArrow()
     if len(rows) > MAX_TOXIC + MAX_UNLABELLED:
         raise ValueError(f"more than {MAX_TOXIC + MAX_UNLABELLED} texts to learn from")
+    rows = rows.sort_by("found")  # so that equal input gives an equal model
     toxic = np.array(rows.column("toxic").to_pylist(), bool)
     packed = np.frombuffer(b"".join(rows.column("found").to_pylist()), np.uint8).reshape(len(rows), -1)
     found = np.unpackbits(packed, axis=1, count=len(pieces)).astype(np.float32)
