@@ -5,6 +5,14 @@ with the smallest hash, their anchor, is the same too.  Neighbouring windows
 mostly share an anchor.  Each such run of windows travels as one fragment of
 text to the group of its anchor, where all equal windows meet.  A group
 holds a few megabytes, and a task works through its groups one by one.
+
+Of equal fragments read together, only that of the smallest id travels with
+its text.  The others are repeats already, so a passage that very many
+documents share reaches its group once for each few megabytes of text.
+
+Anchors that a sample finds too common for one group give way to longer
+ones, and those to the whole window.  That moves work between groups; the
+result is the same whatever the sample holds.
 """
 
 from __future__ import annotations
@@ -13,14 +21,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countertrends.llm.texts import text_slices
 
 WINDOW = 50
-ANCHOR = 6
+ANCHORS = (6, 24, WINDOW)
 GROUP_BYTES = 4_000_000
+SAMPLE = 0.01
+LEAST_SHARE = 1e-7  # of all fragments; so at most ten million anchors of a length are common
 
 _BYTE = np.random.default_rng(20240301).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -42,47 +53,99 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
-def _fragments(texts: list[bytes], groups: int) -> tuple[np.ndarray, ...]:
-    """Group, text number, first byte and size of each fragment, and the joined texts."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    sizes = np.array([len(text) for text in texts])
-    begins = np.cumsum(sizes) - sizes
-    anchors = _hashes(data, ANCHOR) >> np.uint64(32) << np.uint64(32)
+def _heads(values: np.ndarray) -> np.ndarray:
+    """Where a series of equal values starts."""
+    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
+
+
+def _anchors(data: np.ndarray, size: int) -> np.ndarray:
+    """For the window from each position on: 32 bits of its anchor's hash, then the anchor's position."""
+    anchors = _hashes(data, size) >> np.uint64(32) << np.uint64(32)
     anchors |= np.arange(len(anchors), dtype=np.uint64)  # the leftmost of equal ones wins
-    reach = 1
-    span = WINDOW - ANCHOR + 1
+    reach, span = 1, WINDOW - size + 1
     while reach < span:
         step = min(reach, span - reach)
         anchors = np.minimum(anchors[:-step], anchors[step:])
         reach += step
+    return anchors
+
+
+def _fragments(texts: list[bytes], common: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Anchor hash, text number, first byte and size of each fragment, the joined texts, and the first byte there.
+
+    ``common`` has the anchor hashes to avoid, for each length but the last.
+    """
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    sizes = np.array([len(text) for text in texts])
+    begins = np.cumsum(sizes) - sizes
     windows = np.maximum(sizes - WINDOW + 1, 0)
     starts, text = _ranges(begins, windows), np.repeat(np.arange(len(texts)), windows)
-    anchor = anchors[starts]
-    first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])) if len(anchor) else np.zeros(0, np.int64)
+    anchor = _anchors(data, ANCHORS[0])[starts]
+    at = np.arange(len(starts))
+    for size, avoid in zip(ANCHORS[1:], common):
+        first = _heads(anchor[at])
+        at = at[np.repeat(np.isin(anchor[at[first]] >> np.uint64(32), avoid), np.diff(np.append(first, len(at))))]
+        if not len(at):
+            break
+        anchor[at] = _anchors(data, size)[starts[at]]
+    first = _heads(anchor)
     length = np.diff(np.append(first, len(anchor))) + WINDOW - 1
-    group = ((anchor[first] >> np.uint64(32)) * _MIX >> np.uint64(20)) % np.uint64(groups)
-    return group.astype(np.int64), text[first], starts[first] - begins[text[first]], length, data, starts[first]
+    return anchor[first] >> np.uint64(32), text[first], starts[first] - begins[text[first]], length, data, starts[first]
+
+
+def common_anchors(rows: DataFrame, total: int) -> list[np.ndarray]:
+    """Hashes of the anchors, for each length but the last, whose fragments would overfill a group."""
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_slices(batches, "text"):
+            avoid: list[np.ndarray] = []
+            for i in range(len(ANCHORS) - 1):
+                anchors, _, _, sizes, _, _ = _fragments(texts, avoid)
+                values, which = np.unique(anchors, return_inverse=True)
+                weights = np.bincount(which, sizes, len(values)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(values), i)), pa.array(values.astype(np.int64)), pa.array(weights)], ["i", "anchor", "bytes"])
+                avoid.append(values)
+
+    most = max(GROUP_BYTES, LEAST_SHARE * 3 * total) * SAMPLE
+    found = (rows.sample(SAMPLE, seed=1).mapInArrow(weigh, "i bigint, anchor bigint, bytes bigint")
+             .groupBy("i", "anchor").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") > most).toPandas())
+    return [found["anchor"][found["i"] == i].to_numpy(np.uint64) for i in range(len(ANCHORS) - 1)]
+
+
+def _known(ids: np.ndarray, sizes: np.ndarray, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Which fragments equal one of a smaller id among these."""
+    h = _hashes(data, WINDOW)  # the first and the last window cover a whole fragment
+    whole = h[at] * _MIX + h[at + sizes - WINDOW] + sizes.astype(np.uint64)
+    order = np.lexsort((ids, whole))
+    heads = _heads(whole[order])
+    known = np.empty(len(ids), bool)
+    known[order] = ids[order] > np.repeat(ids[order][heads], np.diff(np.append(heads, len(ids))))
+    return known
 
 
 _PACKED = {"ids": np.int64, "starts": np.int32, "sizes": np.uint8, "text": np.uint8}
 
 
-def _send(groups: int):
+def _send(groups: int, common: list[np.ndarray]):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd", compression_level=3)
         for rows, texts in text_slices(batches, "text"):
             if sum(map(len, texts)) < WINDOW:
                 continue
-            group, text, start, size, data, at = _fragments(texts, groups)
-            order = np.argsort(group, kind="stable")
-            group, text, start, size, at = (x[order] for x in (group, text, start, size, at))
-            if not len(group):
+            anchor, text, start, size, data, at = _fragments(texts, common)
+            if not len(anchor):
                 continue
-            first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-            bounds = np.append(first, len(group))
+            group = ((anchor * _MIX >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
             ids = rows.column("doc_id").to_numpy(zero_copy_only=False)[text]
-            cuts = dict.fromkeys(_PACKED, bounds) | {"text": np.append(0, np.cumsum(size))[bounds]}
-            values = {"ids": ids, "starts": start, "sizes": size, "text": data[_ranges(at, size)]}
+            known = _known(ids, size, data, at)
+            # Known repeats travel in a row of their own, without text, and so with a size of 0.
+            group[known], size_sent = group[0], np.where(known, 0, size)
+            order = np.lexsort((known, group))
+            group, known, ids, start, size, size_sent, at = (x[order] for x in (group, known, ids, start, size, size_sent, at))
+            first = np.flatnonzero(np.append(True, (group[1:] != group[:-1]) | (known[1:] != known[:-1])))
+            bounds = np.append(first, len(group))
+            cuts = dict.fromkeys(_PACKED, bounds) | {"text": np.append(0, np.cumsum(size_sent))[bounds]}
+            values = {"ids": ids, "starts": start, "sizes": size, "text": data[_ranges(at, size_sent)]}
             packed = [pa.array([codec.compress(values[c][a:b].astype(kind).tobytes(), asbytes=True)
                                 for a, b in zip(cuts[c][:-1], cuts[c][1:])], pa.binary()) for c, kind in _PACKED.items()]
             yield pa.RecordBatch.from_arrays(
@@ -92,35 +155,47 @@ def _send(groups: int):
     return send
 
 
+def _unpacked(rows: pa.Table, column: str) -> np.ndarray:
+    kind, counts = np.dtype(_PACKED[column]), rows.column("bytes" if column == "text" else "fragments").to_pylist()
+    parts = [pa.decompress(x, n * kind.itemsize, "zstd", asbytes=True) for x, n in zip(rows.column(column).to_pylist(), counts)]
+    return np.frombuffer(b"".join(parts), kind)
+
+
+def _stretches(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """One row for each series of stretches that overlap or touch."""
+    apart = (ids[1:] != ids[:-1]) | (starts[1:] > ends[:-1]) | (starts[1:] < starts[:-1])
+    first, last = (np.append(True, apart), np.append(apart, True)) if len(ids) else (slice(0), slice(0))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids[first]), pa.array(starts[first].astype(np.int32)), pa.array(ends[last].astype(np.int32))],
+        ["doc_id", "start", "end"])
+
+
 def _repeats(rows: pa.Table) -> pa.RecordBatch:
     """The stretches of one group's fragments that documents with smaller ids have too."""
-    def unpacked(column: str) -> np.ndarray:
-        kind, counts = np.dtype(_PACKED[column]), rows.column("bytes" if column == "text" else "fragments").to_pylist()
-        parts = [pa.decompress(x, n * kind.itemsize, "zstd", asbytes=True) for x, n in zip(rows.column(column).to_pylist(), counts)]
-        return np.frombuffer(b"".join(parts), kind)
-
-    ids, starts, sizes, data = unpacked("ids"), unpacked("starts"), unpacked("sizes").astype(np.int64), unpacked("text")
+    ids, starts, sizes, data = (_unpacked(rows, column) for column in _PACKED)
+    sizes = sizes.astype(np.int64)
     windows = sizes - WINDOW + 1
     fragment = np.repeat(np.arange(len(sizes)), windows)
     h = _hashes(data, WINDOW)[_ranges(np.cumsum(sizes) - sizes, windows)]
     order = np.argsort(h)
-    heads = np.flatnonzero(np.append(True, np.diff(h[order]) != 0))
+    heads = _heads(h[order])
     least = np.minimum.reduceat(ids[fragment[order]], heads)
     earlier = np.empty(len(h), bool)
     earlier[order] = np.repeat(least, np.diff(np.append(heads, len(h)))) < ids[fragment[order]]
     at = np.flatnonzero(earlier)
-    apart = (np.diff(at) > 1) | (np.diff(fragment[at]) > 0)
-    first, last = (at[np.append(True, apart)], at[np.append(apart, True)]) if len(at) else (at, at)
-    begin = starts[fragment[first]] + first - (np.cumsum(windows) - windows)[fragment[first]]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(ids[fragment[first]]), pa.array(begin.astype(np.int32)), pa.array((begin + last - first + WINDOW).astype(np.int32))],
-        ["doc_id", "start", "end"])
+    begin = _ranges(starts.astype(np.int64), windows)[at]
+    return _stretches(ids[fragment[at]], begin, begin + WINDOW)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Work through rows sorted by group; a group may go on in the next batch."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
+        with_text = pc.greater(batch.column("bytes"), 0)
+        known = pa.Table.from_batches([batch.filter(pc.invert(with_text))])
+        ids, starts, sizes = (_unpacked(known, column) for column in ("ids", "starts", "sizes"))
+        yield _stretches(ids, starts, starts + sizes)
+        batch = batch.filter(with_text)
         group = batch.column("group").to_numpy()
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
         for a, b in zip(cuts[:-1], cuts[1:]):
@@ -164,8 +239,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, total * 3 // GROUP_BYTES)
-    fragments = rows.where("doc_id IS NOT NULL").mapInArrow(
-        _send(groups), "group bigint, fragments bigint, bytes bigint, ids binary, starts binary, sizes binary, text binary")
+    compared = rows.where("doc_id IS NOT NULL")
+    fragments = compared.mapInArrow(
+        _send(groups, common_anchors(compared, total)), "group bigint, fragments bigint, bytes bigint, ids binary, starts binary, sizes binary, text binary")
     repeats = (fragments.repartition("group").sortWithinPartitions("group")
                .mapInArrow(_compare, "doc_id bigint, start int, end int"))
     found = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))

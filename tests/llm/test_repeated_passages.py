@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,7 +35,9 @@ def test_matches_brute_force(spark, data_root):
 @pytest.mark.parametrize("group_bytes", [100, 10**6])
 def test_shifted_overlapping_passages(spark, monkeypatch, group_bytes):
     # Made-up texts, cut from one long string at random places, a few bytes altered.
+    # Groups of 100 bytes make nearly all anchors too common, so that whole windows take their place.
     monkeypatch.setattr(repeated_passages, "GROUP_BYTES", group_bytes)
+    monkeypatch.setattr(repeated_passages, "SAMPLE", 1.0)
     rng = random.Random(8)
     source = "".join(rng.choices("abé ", k=900))
     rows = []
@@ -51,3 +54,22 @@ def test_empty_table_and_rows_without_id(spark):
     docs = odd_docs(spark)
     assert without_repeats(docs.limit(0)).collect() == []
     assert all(r.n_removed == 0 for r in without_repeats(docs.withColumn("doc_id", F.lit(None).cast("bigint"))).collect())
+
+
+def test_passage_in_every_document_does_not_fill_one_group(spark, monkeypatch):
+    # Made-up texts: random letters around one passage that all of them have.
+    monkeypatch.setattr(repeated_passages, "GROUP_BYTES", 20_000)
+    monkeypatch.setattr(repeated_passages, "SAMPLE", 1.0)
+    rng = random.Random(9)
+    passage, alphabet = "".join(rng.choices("abcdefgh ", k=200)), "abcdefghijklmnopqrstuvwxyz "
+    rows = [(i, "".join(rng.choices(alphabet, k=100)) + passage + "".join(rng.choices(alphabet, k=100))) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    check(docs)
+    texts = [text.encode() for _, text in rows]
+    common = repeated_passages.common_anchors(docs, sum(map(len, texts)))
+    most = []
+    for avoid in ([], common):
+        anchors, _, _, sizes, data, at = repeated_passages._fragments(texts, avoid)
+        travel = ~repeated_passages._known(np.arange(1000)[np.searchsorted(np.arange(1000) * 400, at, "right") - 1], sizes, data, at)
+        most.append(np.bincount(np.unique(anchors, return_inverse=True)[1], sizes * travel).max())
+    assert most[0] > 50_000 and most[1] < 20_000
