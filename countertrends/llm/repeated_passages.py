@@ -126,9 +126,14 @@ def _known(ids: np.ndarray, sizes: np.ndarray, data: np.ndarray, at: np.ndarray)
 _PACKED = {"ids": np.int64, "starts": np.int32, "sizes": np.uint8, "text": np.uint8}
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """All first bytes of the values, then all second ones, and so on, which packs better."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
 def _send(groups: int, common: list[np.ndarray]):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", compression_level=3)
+        codec = pa.Codec("zstd", compression_level=6)
         for rows, texts in text_slices(batches, "text"):
             if sum(map(len, texts)) < WINDOW:
                 continue
@@ -146,7 +151,7 @@ def _send(groups: int, common: list[np.ndarray]):
             bounds = np.append(first, len(group))
             cuts = dict.fromkeys(_PACKED, bounds) | {"text": np.append(0, np.cumsum(size_sent))[bounds]}
             values = {"ids": ids, "starts": start, "sizes": size, "text": data[_ranges(at, size_sent)]}
-            packed = [pa.array([codec.compress(values[c][a:b].astype(kind).tobytes(), asbytes=True)
+            packed = [pa.array([codec.compress(_planes(values[c][a:b].astype(kind)), asbytes=True)
                                 for a, b in zip(cuts[c][:-1], cuts[c][1:])], pa.binary()) for c, kind in _PACKED.items()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(group[first]), pa.array(np.diff(bounds)), pa.array(np.diff(cuts["text"])), *packed],
@@ -158,7 +163,8 @@ def _send(groups: int, common: list[np.ndarray]):
 def _unpacked(rows: pa.Table, column: str) -> np.ndarray:
     kind, counts = np.dtype(_PACKED[column]), rows.column("bytes" if column == "text" else "fragments").to_pylist()
     parts = [pa.decompress(x, n * kind.itemsize, "zstd", asbytes=True) for x, n in zip(rows.column(column).to_pylist(), counts)]
-    return np.frombuffer(b"".join(parts), kind)
+    values = [np.frombuffer(part, np.uint8).reshape(kind.itemsize, -1).T.tobytes() for part in parts]
+    return np.frombuffer(b"".join(values), kind)
 
 
 def _stretches(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
@@ -208,10 +214,21 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _repeats(pa.Table.from_batches(held))
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text for its way to the stretches found in it."""
+    codec = pa.Codec("zstd", compression_level=3)
     for rows, texts in text_slices(batches, "text"):
+        packed = [codec.compress(text, asbytes=True) for text in texts]
+        yield pa.RecordBatch.from_arrays(
+            [rows.column("doc_id"), pa.array([len(t) for t in texts], pa.int64()), pa.array(packed, pa.binary())],
+            ["doc_id", "n_bytes", "packed"])
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, packed in text_slices(batches, "packed", size_col="n_bytes"):
         removed, spans, kept = [], [], []
-        for text, found in zip(texts, rows.column("found").to_pylist()):
+        for data, size, found in zip(packed, rows.column("n_bytes").to_pylist(), rows.column("found").to_pylist()):
+            text = pa.decompress(data, size, "zstd", asbytes=True)
             end, parts, n = 0, [], 0
             for stretch in sorted(found or [], key=lambda s: s["start"]):
                 if stretch["start"] > end or not n:
@@ -222,7 +239,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed.append(len(text) - len(kept[-1]))
             spans.append(n)
         yield pa.RecordBatch.from_arrays(
-            [rows.column("doc_id"), pa.array([len(t) for t in texts], pa.int64()), pa.array(removed, pa.int64()),
+            [rows.column("doc_id"), rows.column("n_bytes"), pa.array(removed, pa.int64()),
              pa.array(spans, pa.int64()), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
@@ -245,5 +262,6 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     repeats = (fragments.repartition("group").sortWithinPartitions("group")
                .mapInArrow(_compare, "doc_id bigint, start int, end int"))
     found = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    return rows.join(found, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(
+    packed = rows.mapInArrow(_pack, "doc_id bigint, n_bytes bigint, packed binary")
+    return packed.join(found, "doc_id", "left").select("doc_id", "n_bytes", "packed", "found").mapInArrow(
         _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

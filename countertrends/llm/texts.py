@@ -11,15 +11,16 @@ SLICE_BYTES = 4_000_000
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], text_col: str,
-                slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+                slice_bytes: int = SLICE_BYTES, size_col: str | None = None) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Yield (rows, their texts in UTF-8), with up to ``slice_bytes`` of text.
 
     A text longer than that gets a slice of its own.  Null texts count as
-    empty.  Rows keep their order, and every row is yielded once.
+    empty.  Rows keep their order, and every row is yielded once.  For packed
+    texts, ``size_col`` has their real sizes.
     """
     for batch in batches:
         texts = pc.fill_null(batch.column(text_col).cast(pa.binary()), b"")
-        sizes = pc.binary_length(texts).to_pylist()
+        sizes = (batch.column(size_col) if size_col else pc.binary_length(texts)).to_pylist()
         start = total = 0
         for i, size in enumerate(sizes):
             if i > start and total + size > slice_bytes:
