@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countertrends.functions.calendar import week_label, week_start
-from countertrends.sources.panel import DateAxis
 
 _DEC = "DECIMAL(38,0)"
 
@@ -57,29 +56,3 @@ def weekly_stats(df: DataFrame, keys, day: str = "day", value: str = "total",
     if with_days:
         out.append(F.col("days").cast("bigint"))
     return grouped.select(*out)
-
-
-def series_weekly_stats(series: DataFrame, axis: DateAxis, keys=("state", "country"),
-                        values: str = "daily") -> DataFrame:
-    """Weekly max, min, mean and population deviation of each area's own days.
-
-    Every ISO week is a fixed slice of the date axis, so the statistics are
-    per-row array expressions (one SQL expression for all weeks): no
-    explode, shuffle or sort.
-    """
-    weeks = []
-    for span in axis.weeks():
-        ys = f"slice({values}, {span.pos + 1}, {span.length})"
-        n = span.length
-        total = f"aggregate({ys}, 0L, (a, v) -> a + v)"
-        squares = (f"aggregate({ys}, CAST(0 AS {_DEC}), "
-                   f"(a, v) -> CAST(a + CAST(v AS {_DEC}) * CAST(v AS {_DEC}) AS {_DEC}))")
-        spread = f"CAST({n} AS {_DEC}) * {squares} - CAST({total} AS {_DEC}) * CAST({total} AS {_DEC})"
-        weeks.append(f"named_struct('week_start', DATE'{span.start.isoformat()}', "
-                     f"'max_value', array_max({ys}), 'min_value', array_min({ys}), "
-                     f"'avg_value', CAST({total} AS DOUBLE) / {float(n)!r}D, "
-                     f"'dev_std', sqrt(CAST({spread} AS DOUBLE) / {float(n * n)!r}D), "
-                     f"'days', CAST({n} AS BIGINT))")
-    return (series.select(*keys, F.expr(f"inline(array({', '.join(weeks)}))"))
-            .select(*keys, "week_start", week_label("week_start").alias("week"),
-                    "max_value", "min_value", "avg_value", "dev_std", "days"))

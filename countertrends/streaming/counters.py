@@ -16,6 +16,8 @@ areas only.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,10 +69,11 @@ def start_latest(feed: DataFrame, table: str, checkpoint: str, weekly_table: str
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("area", "day", "healed", "swabs", "received_at", "reports")
-        keyed_table.write_batch(changed.withColumn("week", week_start("day")), table, batch_id,
-                                partition_by="week")
+        # The refresh reads the written rows, as each use of ``batch`` runs the aggregation again.
+        written = keyed_table.write_batch(changed.withColumn("week", week_start("day")), table, batch_id,
+                                          partition_by="week")
         if weekly_table:
-            _refresh_weeks(spark, changed, table, weekly_table, batch_id)
+            _refresh_weeks(spark, written, table, weekly_table, batch_id)
 
     writer = (latest_updates(feed).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(upsert))
@@ -83,19 +86,19 @@ def _refresh_weeks(spark: SparkSession, changed: DataFrame, table: str, weekly_t
     """Recompute the weeks touched by changed days (the day itself and the next day)."""
     touched = (changed.select("area", F.explode(F.array(F.col("day"), F.date_add("day", 1))).alias("day"))
                .select("area", week_start("day").alias("week_start")).distinct())
-    span = touched.agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi")).first()
-    if span is None or span["lo"] is None:
+    weeks = {row["week_start"] for row in touched.select("week_start").distinct().collect()}
+    if not weeks:
         return
     # The touched weeks need their own days and the day before each week;
-    # the table is laid out by week, so the range prunes all other weeks.
-    lo, hi = F.lit(span["lo"]), F.lit(span["hi"])
-    days = (F.col("week").between(F.date_sub(lo, 7), hi)
-            & F.col("day").between(F.date_sub(lo, 1), F.date_add(hi, 6)))
+    # the table is laid out by week, so all other weeks are left unread.
+    before = {week - timedelta(days=7) for week in weeks}
+    last_days = [week - timedelta(days=1) for week in weeks]
+    days = F.col("week").isin(weeks | before) & (F.col("week").isin(weeks) | F.col("day").isin(last_days))
     current = keyed_table.read_current(spark, table, ["area", "day"], LATEST_VALUES, where=days,
                                        layout=LATEST_LAYOUT)
     affected = join_bounded(current, touched.select("area").distinct(), "area", "left_semi")
-    weeks = CN.weekly_means(CN.daily_increments(affected))
-    refreshed = weeks.join(touched, ["area", "week_start"], "left_semi")
+    means = CN.weekly_means(CN.daily_increments(affected))
+    refreshed = means.join(touched, ["area", "week_start"], "left_semi")
     keyed_table.write_batch(refreshed, weekly_table, batch_id)
 
 

@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "batch"
 
 
-def write_batch(rows: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
-    """Write one batch's rows; ``partition_by`` lays them out by that column too."""
+def write_batch(rows: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> DataFrame:
+    """Write one batch's rows and read them back; ``partition_by`` lays them out by that column too."""
     if partition_by:
-        # one file per folder and batch
-        writer = rows.repartition(partition_by).write.mode("append").partitionBy(partition_by)
+        # One file per folder and batch, but several for a large folder.
+        writer = rows.hint("rebalance", F.col(partition_by)).write.mode("append").partitionBy(partition_by)
     else:
         writer = rows.write.mode("append")
-    writer.parquet(f"{table.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+    path = f"{table.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+    writer.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def read_current(spark: SparkSession, table: str, keys, schema: str, where=None,

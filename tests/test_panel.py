@@ -102,3 +102,27 @@ def test_seeds_spread_over_ranks(spark, tables):
     # January: 5 points, ranks 1, 2, 3, 5 -> slopes 3, 1, 0, 0
     jan = [r.centroid for r in seeds if r.month == 1]
     assert jan == pytest.approx([3.0, 1.0, 0.0, 0.0])
+
+
+def test_weekly_statistics_per_area(spark, tables):
+    # The first four days end one ISO week; the fifth starts the next.
+    rows = {(r.state, r.week_start): (r.max_value, r.min_value, r.avg_value, r.dev_std, r.days)
+            for r in panel.state_weekly_stats(spark, tables).collect()}
+    first, second = dt.date(2020, 1, 27), dt.date(2020, 2, 3)
+    assert len(rows) == 10
+    assert rows[("north", first)] == (4, 1, 2.5, pytest.approx(1.25 ** 0.5), 4)
+    assert rows[("south", first)] == (5, 0, 3.5, pytest.approx(4.25 ** 0.5), 4)
+    assert rows[("south", second)] == (0, 0, 0.0, 0.0, 1)
+
+
+def test_weekly_slopes_and_country_totals(spark, tables):
+    slopes = {r.state: r.slope for r in panel.weekly_state_trends(spark, tables).collect() if r.days == 4}
+    assert slopes == pytest.approx({"north": 1.0, "south": -0.8, "borduria": 1.4, "carpa upper": 0.0, "dorne*": 3.0})
+    totals = panel.country_daily_totals(spark, tables).where("country = 'atlantis'").orderBy("day").collect()
+    assert [(r.total, r.areas) for r in totals] == [(6, 2), (7, 2), (3, 2), (8, 2), (5, 2)]
+
+
+def test_rank_of_all_areas(spark, tables):
+    slopes = _by_area(panel.top_trends(spark, tables), "slope")
+    assert sorted(slopes, key=slopes.get, reverse=True) == [
+        ("dorne*", "dorne*"), ("borduria", "borduria"), ("north", "atlantis"), ("carpa upper", "carpa upper"), ("south", "atlantis")]

@@ -50,3 +50,14 @@ def test_relay_survives_restart_without_duplicates(spark, data_root, scratch_dir
     want = relay.cells(msgs).distinct()
     assert cells.count() == cells.select("row_key").distinct().count()
     assert same_rows(spark_rows(cells), spark_rows(want.select(*cells.columns))) is None
+
+
+def test_feed_streams_read_a_folder_of_files(spark, data_root, scratch_dir):
+    feed = spark.read.parquet(f"{data_root}/sf0.001/counter_feed.parquet")
+    feed.repartition(3).write.parquet(f"{scratch_dir}/counter_feed.parquet")
+    latest = S.counter_feed_latest_stream(spark, scratch_dir)
+    want = counters.latest_reports(C.load_counters(feed))
+    assert same_rows(spark_rows(latest), spark_rows(want.select(*latest.columns))) is None
+    weeks = S.weekly_counter_means_stream(spark, scratch_dir)
+    want = counters.weekly_counter_means_frame(feed)
+    assert same_rows(spark_rows(weeks), spark_rows(want.select(*weeks.columns))) is None
