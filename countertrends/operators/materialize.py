@@ -16,9 +16,13 @@ from pyspark.sql import DataFrame
 from countertrends.session import checkpoint_dir
 
 
-def materialize(df: DataFrame, name: str = "step") -> DataFrame:
-    """Write ``df`` as Parquet under the checkpoint folder and read it back."""
+def materialize(df: DataFrame, name: str = "step", partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    With ``partition_by``, later filters on that column read its folders only.
+    """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
+    written = spark.read.schema(df.schema).parquet(path)
+    return written.select(*df.columns) if partition_by else written

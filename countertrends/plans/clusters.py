@@ -125,14 +125,10 @@ def lloyd_clusters_random_seeds(spark: SparkSession, tables_dir: str, seed: int
     return assigned.select(*MONTH, "state", "country", "slope", "cluster", "centroid")
 
 
-def _ml_models(spark: SparkSession, tables_dir: str, k: int, max_iter: int, seed: int):
+def _ml_models(points: DataFrame, k: int, max_iter: int, seed: int):
     """One library k-means fit per month on that month's top points."""
-    series, axis = panel_series(spark, tables_dir)
-    monthly = KM.materialize(monthly_trend(series, axis).filter(F.col("slope").isNotNull()), "monthly-points")
-    points = KM.materialize(rank_top_trends_per_month(monthly, TOP_TRENDS_PER_MONTH), "ml-points")
     # At most one row per calendar month of the date axis.
-    present = {r[0] for r in points.select("month_start").distinct().collect()}
-    months = [span.start for span in axis.months() if span.start in present]
+    months = sorted(r[0] for r in points.select("month_start").distinct().collect())
 
     def fit(start):
         month_points = points.filter(F.col("month_start") == F.lit(start))
@@ -142,7 +138,7 @@ def _ml_models(spark: SparkSession, tables_dir: str, k: int, max_iter: int, seed
     # threads lets the scheduler run them side by side.
     with ThreadPoolExecutor(max_workers=min(FIT_THREADS, max(1, len(months)))) as pool:
         models = list(pool.map(fit, months))
-    return points, monthly, models
+    return models
 
 
 def _predict_each_month(models, points: DataFrame) -> DataFrame:
@@ -157,12 +153,14 @@ def _predict_each_month(models, points: DataFrame) -> DataFrame:
 def monthly_trend_clusters_ml(spark: SparkSession, tables_dir: str, k: int = K,
                               max_iter: int = ITERATIONS, seed: int = ML_SEED) -> DataFrame:
     """Library k-means per month on the top points; ids renumbered by descending centre."""
-    points, _, models = _ml_models(spark, tables_dir, k, max_iter, seed)
-    return _predict_each_month(models, points).select(*MONTH, "state", "country", "cluster")
+    points, _ = written_top_points(spark, tables_dir)
+    return _predict_each_month(_ml_models(points, k, max_iter, seed), points).select(*MONTH, "state", "country", "cluster")
 
 
 def predict_clusters_ml(spark: SparkSession, tables_dir: str, k: int = K,
                         max_iter: int = ITERATIONS, seed: int = ML_SEED) -> DataFrame:
     """Each month's fitted model applied to every area's slope of that month."""
-    _, monthly, models = _ml_models(spark, tables_dir, k, max_iter, seed)
-    return _predict_each_month(models, monthly).select(*MONTH, "state", "country", "slope", "cluster")
+    series, axis = panel_series(spark, tables_dir)
+    monthly = KM.materialize(monthly_trend(series, axis).filter(F.col("slope").isNotNull()), "monthly-points", "month_start")
+    points = KM.materialize(rank_top_trends_per_month(monthly, TOP_TRENDS_PER_MONTH), "ml-points")
+    return _predict_each_month(_ml_models(points, k, max_iter, seed), monthly).select(*MONTH, "state", "country", "slope", "cluster")

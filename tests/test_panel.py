@@ -126,3 +126,10 @@ def test_rank_of_all_areas(spark, tables):
     slopes = _by_area(panel.top_trends(spark, tables), "slope")
     assert sorted(slopes, key=slopes.get, reverse=True) == [
         ("dorne*", "dorne*"), ("borduria", "borduria"), ("north", "atlantis"), ("carpa upper", "carpa upper"), ("south", "atlantis")]
+
+
+def test_library_clusters_of_all_areas_agree_with_those_of_the_top(spark, tables):
+    # Five areas are all within each month's top points.
+    top = {(r.month_start, r.state): r.cluster for r in clusters.monthly_trend_clusters_ml(spark, tables).collect()}
+    every = {(r.month_start, r.state): r.cluster for r in clusters.predict_clusters_ml(spark, tables).collect()}
+    assert every == top and len({state for _, state in every}) == 5
