@@ -13,7 +13,8 @@
    their document.  In each list, the document with the fewest of them is
    compared with all others.  Then only documents that are still in
    different components are compared with each other, so a large group of
-   copies is not expanded into pairs.
+   copies is not expanded into pairs.  Parity sketches of the shingle sets
+   rule out pairs whose sets are sure to differ too much.
 4. A pair that agrees on enough coordinates is a link only if the whole
    shingle sets are similar enough.
 """
@@ -31,13 +32,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countertrends.llm.components import connected_components
-from countertrends.llm.shingles import shingle_sets, signatures
+from countertrends.llm.shingles import parity_sketches, shingle_sets, signatures
 from countertrends.llm.texts import text_slices
 from countertrends.operators.materialize import materialize
 
 COORDINATES = 16
 MISS_CHANCE = 1e-5
 _VALUES = [f"c{i}" for i in range(COORDINATES)]
+_PARITIES = [f"p{i}" for i in range(8)]
 
 
 def match_threshold(percent: int) -> int:
@@ -51,10 +53,11 @@ def match_threshold(percent: int) -> int:
 
 
 def document_signatures(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, two keys of the shingle set, and the coordinates (null without shingles)."""
-    names = ["doc_id", "n_shingles", "key1", "key2", *_VALUES]
+    """``doc_id``, ``n_shingles``, two keys of the shingle set, its parity sketch and the coordinates (null without shingles)."""
+    names = ["doc_id", "n_shingles", "key1", "key2", *_PARITIES, *_VALUES]
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, n_shingles bigint, key1 bigint, key2 bigint, " + ", ".join(f"{c} int" for c in _VALUES)
+    schema = f"doc_id {id_type}, n_shingles bigint, key1 bigint, key2 bigint, " + ", ".join(
+        [f"{c} bigint" for c in _PARITIES] + [f"{c} int" for c in _VALUES])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, "text"):
@@ -62,10 +65,12 @@ def document_signatures(docs: DataFrame, words: int) -> DataFrame:
             sizes = np.array([len(s) for s in sets])
             some = np.flatnonzero(sizes)
             values, keys = np.zeros((len(sets), COORDINATES), np.int32), np.zeros((2, len(sets)), np.int64)
+            parities = np.zeros((len(_PARITIES), len(sets)), np.int64)
             if len(some):
                 values[some], keys[:, some] = signatures([sets[i] for i in some], COORDINATES)
+                parities[:, some] = parity_sketches([sets[i] for i in some], len(_PARITIES))
             none = sizes == 0
-            columns = [pa.array(x, mask=none) for x in (*keys, *np.ascontiguousarray(values.T))]
+            columns = [pa.array(x, mask=none) for x in (*keys, *parities, *np.ascontiguousarray(values.T))]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes.astype(np.int64)), *columns], names)
 
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
@@ -115,6 +120,12 @@ def _possible(percent: int) -> Column:
     return F.expr(f"100 * least(l.n - l.own, r.n - r.own) >= {percent} * greatest(l.n + r.own, r.n + l.own)")
 
 
+def _differ_little(percent: int) -> Column:
+    """Whether the parity sketches of two documents leave enough similarity possible."""
+    differing = reduce(add, [F.bit_count(F.col(f"l.{c}").bitwiseXOR(F.col(f"r.{c}"))) for c in _PARITIES])
+    return (100 + percent) * differing <= (100 - percent) * (F.col("l.n") + F.col("r.n"))
+
+
 def pairs_with_first(lists: DataFrame, percent: int, matches: int) -> DataFrame:
     """Candidate pairs ``a``, ``b`` of each list's most typical document, with the fewest shingles of its own, and the others."""
     first = lists.groupBy("i", "value").agg(F.min(F.struct("own", "doc_id", "n", *_VALUES)).alias("first"))
@@ -123,18 +134,18 @@ def pairs_with_first(lists: DataFrame, percent: int, matches: int) -> DataFrame:
             .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct())
 
 
-def pairs_across(lists: DataFrame, roots: DataFrame, percent: int, matches: int) -> DataFrame:
+def pairs_across(lists: DataFrame, roots: DataFrame, sketches: DataFrame, percent: int, matches: int) -> DataFrame:
     """Candidate pairs ``a`` < ``b`` that share a list but not a component, each from the first list they share."""
     placed = lists.join(roots.select(F.col("a").alias("doc_id"), F.col("b").alias("root")), "doc_id", "left").withColumn(
         "root", F.coalesce("root", "doc_id"))
     mixed = placed.groupBy("i", "value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    active = materialize(placed.join(mixed.select("i", "value"), ["i", "value"]), "lists")
+    active = materialize(placed.join(mixed.select("i", "value"), ["i", "value"]).join(sketches, "doc_id"), "lists")
     met = reduce(lambda x, y: x.bitwiseOR(y), [
         F.when(F.col(f"l.{c}") == F.col(f"r.{c}"), 1 << i).otherwise(0) for i, c in enumerate(_VALUES)])
     earlier = F.expr("shiftleft(1, l.i) - 1")
     return (active.alias("l").join(active.alias("r"), (F.col("l.i") == F.col("r.i")) & (F.col("l.value") == F.col("r.value"))
                                    & (F.col("l.doc_id") < F.col("r.doc_id")) & (F.col("l.root") != F.col("r.root"))
-                                   & _possible(percent) & _agreeing("l", "r", matches)
+                                   & _possible(percent) & _agreeing("l", "r", matches) & _differ_little(percent)
                                    & (met.bitwiseAND(F.col("l.posted")).bitwiseAND(F.col("r.posted")).bitwiseAND(earlier) == 0))
             .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")))
 
@@ -175,7 +186,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     matches = match_threshold(percent)
     signed = materialize(document_signatures(docs, words), "signatures")
     classes = (signed.where("n_shingles > 0").groupBy("key1", "key2")
-               .agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"), *[F.min(c).alias(c) for c in _VALUES]))
+               .agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"),
+                    *[F.min(c).alias(c) for c in _PARITIES + _VALUES]))
     classes = materialize(classes, "classes")
     lists = materialize(inverted_lists(classes.where("doc_id IS NOT NULL"), matches), "lists")
     texts = materialize(docs.join(lists.select("doc_id").distinct(), "doc_id"), "texts")
@@ -184,7 +196,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     lists = materialize(known.where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")), "lists")
     near = materialize(confirmed(pairs_with_first(lists, percent, matches), texts, words, percent), "near")
     roots = connected_components(near)
-    rest = materialize(confirmed(pairs_across(lists, roots, percent, matches), texts, words, percent), "near")
+    sketches = classes.select("doc_id", *_PARITIES)
+    rest = materialize(confirmed(pairs_across(lists, roots, sketches, percent, matches), texts, words, percent), "near")
     roots = connected_components(roots.union(rest))
     placed = classes.select("key1", "key2", F.col("doc_id").alias("a")).join(roots, "a", "left").select(
         "key1", "key2", F.coalesce("b", "a").alias("root"))

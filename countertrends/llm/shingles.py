@@ -53,3 +53,15 @@ def signatures(sets: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarra
         rows[:, i] = np.minimum.reduceat(values, offsets)
     keys = np.stack([np.add.reduceat(every, offsets), np.add.reduceat(_mixed(every), offsets)])
     return rows, keys.view(np.int64)
+
+
+def parity_sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
+    """``size`` words of 64 bits (one row per word, one column per set), each bit the parity of the shingles that fall on it.
+
+    The bits in which two sketches differ are at most as many as the
+    shingles that only one of the sets has.  No set may be empty.
+    """
+    every = np.concatenate(sets)
+    offsets = np.concatenate(([0], np.cumsum([len(s) for s in sets])[:-1]))
+    bits, word = np.uint64(1) << (every & np.uint64(63)), (every >> np.uint64(6)) % np.uint64(size)
+    return np.stack([np.bitwise_xor.reduceat(np.where(word == w, bits, np.uint64(0)), offsets) for w in range(size)]).view(np.int64)
