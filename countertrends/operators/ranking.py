@@ -44,3 +44,9 @@ def top_trends_per_month(monthly: DataFrame, k: int = 50) -> DataFrame:
     ranked = top_k_per_group(monthly.filter(F.col("slope").isNotNull()), ["month_start"], k)
     return ranked.select("month_start", "month", F.col("rank").cast("int"), "state", "country",
                          "slope")
+
+
+def top_trends_per_week(weekly: DataFrame, k: int = 50) -> DataFrame:
+    """Per ISO week, the ``k`` steepest non-null slopes with their rank."""
+    ranked = top_k_per_group(weekly.filter(F.col("slope").isNotNull()), ["week_start"], k)
+    return ranked.select("week_start", "week", F.col("rank").cast("int"), "state", "country", "slope")

@@ -18,6 +18,7 @@ from countertrends.operators import kmeans as KM
 from countertrends.operators.ranking import trend_order
 from countertrends.operators.ranking import top_trends_per_month as rank_top_trends_per_month
 from countertrends.operators.trends import monthly_trend
+from countertrends.plans.continents import read_regions
 from countertrends.plans.panel import TOP_TRENDS_PER_MONTH, panel_series
 from countertrends.session import new_run_dir
 from countertrends.sources.results import read_result, write_result
@@ -164,3 +165,15 @@ def predict_clusters_ml(spark: SparkSession, tables_dir: str, k: int = K,
     monthly = KM.materialize(monthly_trend(series, axis).filter(F.col("slope").isNotNull()), "monthly-points", "month_start")
     points = KM.materialize(rank_top_trends_per_month(monthly, TOP_TRENDS_PER_MONTH), "ml-points")
     return _predict_each_month(_ml_models(points, k, max_iter, seed), monthly).select(*MONTH, "state", "country", "slope", "cluster")
+
+
+def continent_monthly_clusters(spark: SparkSession, tables_dir: str, k: int = K, iterations: int = ITERATIONS) -> DataFrame:
+    """Lloyd's k-means over every area's slope, for each continent and month by itself."""
+    monthly, months = monthly_points(spark, tables_dir)
+    regions = read_regions(spark, tables_dir).where(F.col("continent").isNotNull())
+    points = KM.materialize(monthly.join(regions, "country"), "continent-points")
+    group = ["continent", *MONTH]
+    seeds = KM.ranked_seeds(KM.global_ranks(points, group, trend_order()), group, "slope", k)
+    groups = months * regions.select("continent").distinct().count()
+    assigned, _ = KM.lloyd(points, seeds, group, "slope", iterations, group_bound=groups, k=k, points_written=True)
+    return assigned.select(*group, "state", "country", "slope", "cluster", "centroid")

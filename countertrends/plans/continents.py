@@ -8,9 +8,10 @@ in both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from countertrends.functions.calendar import week_label, week_start
 from countertrends.functions.names import area_key, normalize_name
 from countertrends.operators.arrays import sum_by_position
 from countertrends.operators.joins import join_bounded
@@ -118,3 +119,29 @@ def unmatched_panel_countries(spark: SparkSession, tables_dir: str) -> DataFrame
 def result_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the continent statistics as a headerless CSV folder and read them back."""
     return continent_weekly_stats(spark, tables_dir)
+
+
+def weekly_situation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New cases per week, their running total and relative change: world, continents and countries.
+
+    Areas are summed per country and week first.  Each of those few rows
+    then counts for the world, its country and each of its continents.
+    """
+    series, axis = panel_series(spark, tables_dir)
+    weeks = (sum_by_position(series, ["country"], "daily")
+             .groupBy("country", week_start(axis.day_col(F.col("pos"))).alias("week_start"))
+             .agg(F.sum("total").alias("cases")))
+    continents = read_regions(spark, tables_dir).groupBy("country").agg(F.collect_set("continent").alias("_continents"))
+    groups = F.concat(
+        F.array(F.struct(F.lit("world").alias("level"), F.lit("world").alias("name")),
+                F.struct(F.lit("country").alias("level"), F.col("country").alias("name"))),
+        F.transform(F.coalesce("_continents", F.array().cast("array<string>")),
+                    lambda name: F.struct(F.lit("continent").alias("level"), name.alias("name"))))
+    totals = (weeks.join(continents, "country", "left").select("week_start", "cases", F.inline(groups))
+              .groupBy("level", "name", "week_start").agg(F.sum("cases").alias("new_cases")))
+    by_week = Window.partitionBy("level", "name").orderBy("week_start")
+    before = F.lag("new_cases").over(by_week)
+    return totals.select(
+        "level", "name", "week_start", week_label("week_start").alias("week"), "new_cases",
+        F.sum("new_cases").over(by_week).alias("total_cases"),
+        F.when(before != 0, (F.col("new_cases") - before) / before).alias("change"))

@@ -9,7 +9,7 @@ through; negative increments are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countertrends.functions.calendar import week_label, week_start
@@ -163,3 +163,60 @@ def reporting_gaps(latest: DataFrame) -> DataFrame:
 def counter_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing report days per area, which make the next day's increment carry a whole value."""
     return reporting_gaps(latest_reports(C.load_counters(read_feed(spark, tables_dir))))
+
+
+def outbreak_indicators(feed: DataFrame) -> DataFrame:
+    """Per area and ISO week, what changed since the area's last report of an earlier week.
+
+    Cumulative counters are compared at the last report of each week, so
+    missing days between two reports don't matter.  The window runs over
+    one row per week.
+    """
+    counters = C.load_counters(feed, more=C.INDICATOR_COLUMNS)
+    latest = latest_per_key(counters, ["area", "day"], (*LATEST_ORDER, *C.INDICATOR_COLUMNS), count_col=None)
+    measures = ["healed", "swabs", *C.INDICATOR_COLUMNS]
+    weeks = (latest.groupBy("area", week_start("day").alias("week_start"))
+             .agg(F.max_by(F.struct(*measures), "day").alias("last")).select("area", "week_start", "last.*"))
+    by_week = Window.partitionBy("area").orderBy("week_start")
+    new = [(F.col(m) - F.lag(m, 1, 0).over(by_week)).alias(f"new_{m}") for m in ("cases", "deaths", "healed", "swabs")]
+    return weeks.select("*", *new).select(
+        "area", "week_start", week_label("week_start").alias("week"), "new_cases", "new_deaths", "new_healed", "new_swabs",
+        F.when(F.col("new_swabs") > 0, F.col("new_cases") / F.col("new_swabs")).alias("positivity"),
+        (F.col("cases") - F.col("deaths") - F.col("healed")).alias("active"), "hospital")
+
+
+def weekly_outbreak_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New cases, deaths, recoveries and swabs, test positivity, active cases and patients per area and week."""
+    return outbreak_indicators(read_feed(spark, tables_dir))
+
+
+def first_weekly_means(counters: DataFrame) -> DataFrame:
+    """The weekly means as they stood when each week had just ended (Monday 00:00 UTC).
+
+    Each report is placed in its own week, and a Sunday's report also in
+    the week after, whose Monday is measured from it.  Only reports that
+    had arrived by the end of that week count there.
+    """
+    own = week_start("day")
+    used_in = F.when(F.dayofweek("day") == 1, F.array(own, F.date_add(own, 7))).otherwise(F.array(own))
+    placed = counters.withColumn("in_week", F.explode(used_in))
+    week_end = F.unix_date(F.date_add("in_week", 7)).cast("bigint") * 86_400_000_000
+    known = placed.where(F.unix_micros("received_at") < week_end)
+    latest = latest_per_key(known, ["area", "in_week", "day"], LATEST_ORDER, count_col=None)
+    increments = calendar_delta(latest.drop("received_at"), ["area", "in_week"], "day", ["healed", "swabs"])
+    return weekly_means(increments.where(F.col("day") >= F.col("in_week")))
+
+
+def first_vs_final_weekly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each week's first publishable means beside the final ones, after late and revised reports."""
+    counters = C.load_counters(read_feed(spark, tables_dir))
+    final = weekly_means(daily_increments(latest_reports(counters)))
+    first = first_weekly_means(counters)
+    figures = ["healed", "swabs", "days"]
+    final = final.select("area", "week_start", "week", *[F.col(c).alias(f"final_{c}") for c in figures])
+    first = first.select(F.col("area").alias("_area"), F.col("week_start").alias("_week"),
+                         *[F.col(c).alias(f"first_{c}") for c in figures])
+    same = F.col("area").eqNullSafe(F.col("_area")) & (F.col("week_start") == F.col("_week"))
+    return final.join(first, same, "left").select(
+        "area", "week_start", "week", "first_healed", "first_swabs", F.coalesce("first_days", F.lit(0)).alias("first_days"),
+        "final_healed", "final_swabs", "final_days")

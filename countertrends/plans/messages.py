@@ -41,17 +41,18 @@ def _typed(text: F.Column, dtype: str, pattern: str | None) -> F.Column:
     return F.when(text.rlike(pattern), text.try_cast(dtype))
 
 
-def decode_messages(messages: DataFrame, topic: str = RESULT_TOPIC) -> DataFrame:
+def decode_messages(messages: DataFrame, topic: str = RESULT_TOPIC, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per distinct (partition, offset) of ``topic``.
 
     The value is split on every comma (no quoting or trimming); 4, 6 and 3
     fields are the weekly, continent and cluster layouts.  A wrong field
     count or an unparseable field gives kind ``invalid`` with no fields.
+    Columns named in ``keep`` are passed through.
     """
     fields = F.split(F.col("value"), ",", -1)
     unique = (messages.filter((F.col("topic") == F.lit(topic)) & F.col("value").isNotNull())
               .dropDuplicates(["partition", "offset"])
-              .select("partition", "offset", fields.alias("_f")))
+              .select("partition", "offset", *keep, fields.alias("_f")))
     parsed = {}
     kind = F.lit("invalid")
     for name, layout in LAYOUTS:
@@ -70,7 +71,7 @@ def decode_messages(messages: DataFrame, topic: str = RESULT_TOPIC) -> DataFrame
             if field in values:
                 value = F.when(F.col("kind") == name, values[field].cast(dtype)).otherwise(value)
         out.append(value.alias(field))
-    return with_kind.select("partition", "offset", "kind", *out)
+    return with_kind.select("partition", "offset", *keep, "kind", *out)
 
 
 def delivery_audit(messages: DataFrame, block: int = AUDIT_BLOCK) -> DataFrame:

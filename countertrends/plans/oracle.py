@@ -294,3 +294,70 @@ SELECT week_start, 'W' || weekofyear(week_start) AS week, state, country, CAST(c
   / CAST(nullif(count(*) * sum(CAST(x AS HUGEINT) * x) - sum(CAST(x AS HUGEINT)) * sum(CAST(x AS HUGEINT)), 0) AS DOUBLE) AS slope
 FROM wdaily GROUP BY week_start, state, country
 """
+
+TOP_TRENDS_PER_WEEK_SQL = f"""
+SELECT week_start, week, CAST(rank AS INTEGER) AS rank, state, country, slope FROM (
+  SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY slope DESC, state, country) AS rank
+  FROM ({WEEKLY_STATE_TRENDS_SQL}) WHERE slope IS NOT NULL) WHERE rank <= 50
+"""
+
+COUNTRY_DOUBLING_TIMES_SQL = f"""
+WITH {_PANEL_CTES},
+totals AS (SELECT country, day, CAST(sum(cumulative) AS BIGINT) AS cumulative FROM cum GROUP BY ALL)
+SELECT t.country, t.day, t.cumulative, CAST(t.day - max(e.day) AS INTEGER) AS doubling_days
+FROM totals t LEFT JOIN totals e ON e.country = t.country AND e.day < t.day AND 2 * e.cumulative <= t.cumulative
+WHERE t.cumulative > 0 GROUP BY t.country, t.day, t.cumulative
+"""
+
+WEEKLY_SITUATION_REPORT_SQL = f"""
+WITH {_PANEL_CTES},
+named AS (
+  SELECT 'world' AS level, 'world' AS name, day, daily FROM daily
+  UNION ALL SELECT 'country', country, day, daily FROM daily
+  UNION ALL SELECT 'continent', continent, day, daily FROM daily JOIN regions USING (country)),
+weeks AS (SELECT level, name, CAST(date_trunc('week', day) AS DATE) AS week_start, CAST(sum(daily) AS BIGINT) AS new_cases
+          FROM named GROUP BY ALL)
+SELECT w.level, w.name, w.week_start, 'W' || weekofyear(w.week_start) AS week, w.new_cases,
+       CAST((SELECT sum(e.new_cases) FROM weeks e
+             WHERE e.level = w.level AND e.name = w.name AND e.week_start <= w.week_start) AS BIGINT) AS total_cases,
+       (w.new_cases - p.new_cases) / nullif(p.new_cases, 0) AS change
+FROM weeks w LEFT JOIN weeks p ON p.level = w.level AND p.name = w.name AND p.week_start = w.week_start - 7
+"""
+
+WEEKLY_OUTBREAK_INDICATORS_SQL = f"""
+WITH {_FEED_CTES},
+full_rows AS (
+  SELECT stato AS area, {_DAY} AS day, received_at, {_int_or_zero('dimessi_guariti')} AS healed,
+         {_int_or_zero('tamponi')} AS swabs, {_int_or_zero('totale_casi')} AS cases,
+         {_int_or_zero('deceduti')} AS deaths, {_int_or_zero('ricoverati')} AS hospital FROM feed),
+last_rows AS (
+  SELECT *, CAST(date_trunc('week', day) AS DATE) AS week_start FROM full_rows WHERE day IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY area, date_trunc('week', day)
+    ORDER BY day DESC, received_at DESC, healed DESC, swabs DESC, cases DESC, deaths DESC, hospital DESC) = 1),
+new AS (
+  SELECT l.*, l.cases - coalesce(p.cases, 0) AS new_cases, l.deaths - coalesce(p.deaths, 0) AS new_deaths,
+         l.healed - coalesce(p.healed, 0) AS new_healed, l.swabs - coalesce(p.swabs, 0) AS new_swabs
+  FROM last_rows l ASOF LEFT JOIN last_rows p ON p.area = l.area AND l.week_start > p.week_start)
+SELECT area, week_start, 'W' || weekofyear(week_start) AS week, new_cases, new_deaths, new_healed, new_swabs,
+       CASE WHEN new_swabs > 0 THEN new_cases / new_swabs END AS positivity, cases - deaths - healed AS active, hospital
+FROM new
+"""
+
+FIRST_VS_FINAL_WEEKLY_MEANS_SQL = f"""
+WITH {_FEED_CTES},
+final AS ({WEEKLY_COUNTER_MEANS_SQL}),
+known AS (
+  SELECT f.area, f.week_start, l.day, l.healed, l.swabs
+  FROM final f JOIN loaded l ON l.area = f.area AND l.day BETWEEN f.week_start - 1 AND f.week_start + 6
+   AND l.received_at < CAST(f.week_start + 7 AS TIMESTAMP)
+  QUALIFY row_number() OVER (PARTITION BY f.area, f.week_start, l.day
+                             ORDER BY l.received_at DESC, l.healed DESC, l.swabs DESC) = 1),
+first AS (
+  SELECT k.area, k.week_start, avg(k.healed - coalesce(p.healed, 0)) AS healed,
+         avg(k.swabs - coalesce(p.swabs, 0)) AS swabs, count(*) AS days
+  FROM known k LEFT JOIN known p ON p.area = k.area AND p.week_start = k.week_start AND p.day = k.day - 1
+  WHERE k.day >= k.week_start GROUP BY ALL)
+SELECT area, week_start, f.week, i.healed AS first_healed, i.swabs AS first_swabs, coalesce(i.days, 0) AS first_days,
+       f.healed AS final_healed, f.swabs AS final_swabs, f.days AS final_days
+FROM final f LEFT JOIN first i USING (area, week_start)
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from countertrends.operators.arrays import sum_by_position
 from countertrends.operators.ranking import top_trends as rank_top_trends
 from countertrends.operators.ranking import top_trends_per_month as rank_top_trends_per_month
+from countertrends.operators.ranking import top_trends_per_week as rank_top_trends_per_week
 from countertrends.operators.stats import weekly_stats
 from countertrends.functions.calendar import week_label
 from countertrends.operators.trends import monthly_trend, series_trend, weekly_trend
@@ -16,6 +17,7 @@ from countertrends.sources.tables import CASE_PANEL, read_table
 
 TOP_TRENDS = 100
 TOP_TRENDS_PER_MONTH = 50
+TOP_TRENDS_PER_WEEK = 50
 
 
 def read_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,3 +110,25 @@ def weekly_state_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     trends = weekly_trend(series, axis)
     return trends.select("week_start", week_label("week_start").alias("week"), "state", "country",
                          "days", "slope")
+
+
+def top_trends_per_week(spark: SparkSession, tables_dir: str, k: int = TOP_TRENDS_PER_WEEK) -> DataFrame:
+    """The k areas with the steepest trend of daily counts in each ISO week."""
+    return rank_top_trends_per_week(weekly_state_trends(spark, tables_dir), k)
+
+
+def country_doubling_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country and day, how many days ago its cumulative cases were last at most half as many.
+
+    Each country's totals are gathered into one array, as long as the date
+    axis, and every day looks back in it.
+    """
+    series, axis = panel_series(spark, tables_dir)
+    totals = (sum_by_position(series, ["country"], "cumulative").groupBy("country")
+              .agg(F.sort_array(F.collect_list(F.struct("pos", "total"))).alias("_days"))
+              .select("country", F.expr("transform(_days, d -> d.total)").alias("_totals")))
+    halved = "array_max(transform(slice(_totals, 1, pos), (t, i) -> if(t <= cumulative div 2, i, null)))"
+    return (totals.select("country", "_totals", F.posexplode("_totals").alias("pos", "cumulative"))
+            .where("cumulative > 0")
+            .select("country", axis.day_col(F.col("pos")).alias("day"), "cumulative",
+                    (F.col("pos") - F.expr(halved)).cast("int").alias("doubling_days")))

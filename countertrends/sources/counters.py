@@ -16,6 +16,8 @@ from countertrends.functions.parsing import int_or_zero, is_header_copy, report_
 FEED_TEXT_COLUMNS = (
     "data", "stato", "ricoverati", "deceduti", "totale_casi", "dimessi_guariti", "tamponi", "note",
 )
+# Further counters, by the names that reports give them.
+INDICATOR_COLUMNS = {"cases": "totale_casi", "deaths": "deceduti", "hospital": "ricoverati"}
 # Columns kept when staging the feed for the counter reports.
 STAGED_COLUMNS = ("data", "dimessi_guariti", "tamponi")
 
@@ -44,8 +46,8 @@ def quarantine_rows(feed: DataFrame, columns=FEED_TEXT_COLUMNS, time_col: str =
     return drop_header_rows(feed, columns).filter(report_day(time_col).isNull())
 
 
-def load_counters(feed: DataFrame, columns=FEED_TEXT_COLUMNS) -> DataFrame:
-    """Typed rows ``area, day, healed, swabs, received_at``.
+def load_counters(feed: DataFrame, columns=FEED_TEXT_COLUMNS, more: dict[str, str] | None = None) -> DataFrame:
+    """Typed rows ``area, day, healed, swabs, received_at``, then ``more`` counters by name and text column.
 
     Header copies and rows without a valid report time are dropped; counter
     text that is not a 64-bit integer reads as 0.  Repeats are kept.
@@ -55,7 +57,8 @@ def load_counters(feed: DataFrame, columns=FEED_TEXT_COLUMNS) -> DataFrame:
                     report_day("data").alias("day"),
                     int_or_zero("dimessi_guariti").alias("healed"),
                     int_or_zero("tamponi").alias("swabs"),
-                    F.col("received_at"))
+                    F.col("received_at"),
+                    *[int_or_zero(text).alias(name) for name, text in (more or {}).items()])
             .filter(F.col("day").isNotNull()))
 
 

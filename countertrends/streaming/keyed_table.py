@@ -31,8 +31,8 @@ def write_batch(rows: DataFrame, table: str, batch_id: int, partition_by: str |
 
 
 def read_current(spark: SparkSession, table: str, keys, schema: str, where=None,
-                 layout: str | None = None) -> DataFrame:
-    """The current row per key: the one written by the latest batch.
+                 layout: str | None = None, order=(BATCH_COLUMN,)) -> DataFrame:
+    """The current row per key: the one written by the latest batch, or the largest in the columns ``order``.
 
     ``where`` (a Column) restricts the keys read; a condition on the
     ``layout`` column (a partition column given as ``"name type"``)
@@ -45,5 +45,5 @@ def read_current(spark: SparkSession, table: str, keys, schema: str, where=None,
         rows = rows.filter(where)
     hidden = {BATCH_COLUMN, layout.split()[0]} if layout else {BATCH_COLUMN}
     values = [c for c in rows.columns if c not in keys and c not in hidden]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_row"))
     return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])

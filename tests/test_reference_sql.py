@@ -42,6 +42,11 @@ CASES = {
     "trend_cluster_seeds": (clusters.trend_cluster_seeds, oracle.TREND_CLUSTER_SEEDS_SQL),
     "monthly_trend_clusters": (clusters.monthly_trend_clusters, oracle.MONTHLY_TREND_CLUSTERS_SQL),
     "trend_cluster_centroids": (clusters.trend_cluster_centroids, oracle.TREND_CLUSTER_CENTROIDS_SQL),
+    "top_trends_per_week": (panel.top_trends_per_week, oracle.TOP_TRENDS_PER_WEEK_SQL),
+    "country_doubling_times": (panel.country_doubling_times, oracle.COUNTRY_DOUBLING_TIMES_SQL),
+    "weekly_situation_report": (continents.weekly_situation_report, oracle.WEEKLY_SITUATION_REPORT_SQL),
+    "weekly_outbreak_indicators": (counters.weekly_outbreak_indicators, oracle.WEEKLY_OUTBREAK_INDICATORS_SQL),
+    "first_vs_final_weekly_means": (counters.first_vs_final_weekly_means, oracle.FIRST_VS_FINAL_WEEKLY_MEANS_SQL),
 }
 
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from compare import same_rows, spark_rows
 from countertrends.plans import counters
+from countertrends.plans.messages import decode_messages
 from countertrends.sources import counters as C
 from countertrends.streaming import counters as S
-from countertrends.streaming import keyed_table, relay
+from countertrends.streaming import keyed_table, relay, serving
 
 
 def _split(df, column, parts, folder):
@@ -61,3 +62,23 @@ def test_feed_streams_read_a_folder_of_files(spark, data_root, scratch_dir):
     weeks = S.weekly_counter_means_stream(spark, scratch_dir)
     want = counters.weekly_counter_means_frame(feed)
     assert same_rows(spark_rows(weeks), spark_rows(want.select(*weeks.columns))) is None
+
+
+def test_serving_table_keeps_the_newest_figures(spark, data_root, scratch_dir):
+    messages = spark.read.parquet(f"{data_root}/sf0.001/topic_messages.parquet")
+    parts = _split(messages, F.xxhash64("partition", "offset"), 4, f"{scratch_dir}/parts")
+    inbox, table, checkpoint = (f"{scratch_dir}/{x}" for x in ("inbox", "figures", "cp"))
+    for start, stop in ((0, 1), (1, 4)):
+        for p in parts[start:stop]:
+            spark.read.parquet(p).write.mode("append").parquet(inbox)
+        stream = relay.message_stream(spark, inbox, messages.schema, max_files_per_trigger=1)
+        serving.start_serving(stream, table, checkpoint).awaitTermination()
+    want = {}
+    for r in decode_messages(messages, keep=("timestamp",)).collect():
+        subject = {"weekly": r.week, "continent": f"{r.continent},{r.week}", "cluster": f"{r.month},{r.state}"}.get(r.kind)
+        row = ((r.timestamp, r.offset, r.partition), tuple(r[c] for c in serving.FIGURES))
+        if subject is not None:
+            want[r.kind, subject] = max(want.get((r.kind, subject), row), row, key=lambda x: x[0])
+    got = {(r.kind, r.subject): (r.published, tuple(r[c] for c in serving.FIGURES))
+           for r in serving.read_serving(spark, table).collect()}
+    assert got == {key: (order[0], figures) for key, (order, figures) in want.items()} and got
