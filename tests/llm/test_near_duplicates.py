@@ -1,10 +1,12 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from countertrends.llm.components import connected_components
 from countertrends.llm.near_duplicates import match_threshold, near_duplicates
+from countertrends.llm.shingles import parity_sketches
 from rows import by_id, odd_docs
 
 
@@ -66,3 +68,14 @@ def test_components_of_a_long_path(spark):
 
 def test_match_threshold():
     assert match_threshold(100) == 16 and 5 <= match_threshold(80) <= match_threshold(85) <= 7
+
+
+def test_parity_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 2**63, 400, dtype=np.uint64)
+    sets = [np.unique(np.concatenate((base[cut:], rng.integers(0, 2**63, cut, dtype=np.uint64)))) for cut in (0, 1, 5, 40, 399)]
+    sketches = parity_sketches(sets, 8).view(np.uint64)
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets):
+            bits = int(np.bitwise_count(sketches[:, i] ^ sketches[:, j]).sum())
+            assert bits <= len(np.setxor1d(x, y)) and (bits > 0) == (i != j)
