@@ -40,12 +40,15 @@ def boilerplate_lines(pages: DataFrame, host_col: str, text_col: str, max_share:
     """``host`` and ``line_keys``: the lines on more than ``max_share`` of a host's pages, and on ``min_pages`` or more.
 
     A line counts once per page, without its outer blanks; blank lines
-    don't count.  Rows without a host are left out.
+    don't count.  Pages of a host with the same lines count as one page, so
+    a text with many copies is not taken for boilerplate.  Rows without a
+    host are left out.
     """
-    rows = pages.select(F.col(host_col).alias("host"), F.col(text_col).alias("text")).where("host IS NOT NULL")
-    totals = rows.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
-    counts = (rows.select("host", F.explode(F.array_distinct(F.transform(lines, _line_key))).alias("line"))
+    rows = pages.select(F.col(host_col).alias("host"), F.split(F.col(text_col), "\n").alias("lines")).where("host IS NOT NULL")
+    lines = F.filter("lines", lambda line: F.trim(line) != "")
+    distinct = materialize(rows.select("host", F.array_distinct(F.transform(lines, _line_key)).alias("lines")).distinct(), "page-lines")
+    totals = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    counts = (distinct.select("host", F.explode("lines").alias("line"))
               .groupBy("host", "line").agg(F.count(F.lit(1)).alias("with_line"))
               .where(F.col("with_line") >= min_pages))
     return (counts.join(totals, "host").where(F.col("with_line") > max_share * F.col("pages"))

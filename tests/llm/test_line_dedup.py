@@ -20,6 +20,14 @@ def test_only_lines_over_the_share_go(spark):
     assert len(texts) == table.count()
 
 
+def test_copies_of_a_page_count_once(spark):
+    # Made up: 40 copies of one page beside 60 other pages, and a line that all of them have.
+    rows = [(i, "a", "menu\n" + ("copied\ntext" if i < 40 else f"story {i}")) for i in range(100)]
+    found = drop_boilerplate(spark.createDataFrame(rows, "page_id int, host string, text string"), "host")
+    texts = {r.page_id: r.text for r in found.collect()}
+    assert texts == {i: "copied\ntext" if i < 40 else f"story {i}" for i in range(100)}
+
+
 def test_empty_table(spark):
     assert drop_boilerplate(pages(spark).limit(0), "host").collect() == []
 

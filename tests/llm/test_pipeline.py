@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from rows import odd_docs
 
@@ -19,3 +21,15 @@ def test_stages_take_odd_and_empty_tables(spark, data_root):
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, root).count() > 0, name
         assert stage(spark, docs.limit(0), root).count() == 0, name
+
+
+def test_one_of_many_copies_keeps_its_text(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    text = "The river rose in spring.\nBoats lay along the old harbour wall until noon.\nNobody came to fetch them."  # made up
+    others = spark.read.parquet(f"{root}/documents.parquet").where("source = 'src0'")
+    copies = others.crossJoin(spark.range(3).withColumnRenamed("id", "copy")).withColumns({
+        "doc_id": F.expr("1000000 + 3 * doc_id + copy").cast(others.schema["doc_id"].dataType), "text": F.lit(text)}).drop("copy")
+    docs = others.union(copies)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, root)
+    assert [r.text for r in docs.where("doc_id >= 1000000").collect()] == [text]
