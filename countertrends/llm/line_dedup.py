@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from countertrends.operators.materialize import materialize
 
 MAX_SHARE = 0.05
-MIN_PAGES = 5
+MIN_PAGES = 2
 
 
 def page_host(url: Column) -> Column:

@@ -28,6 +28,13 @@ def test_copies_of_a_page_count_once(spark):
     assert texts == {i: "copied\ntext" if i < 40 else f"story {i}" for i in range(100)}
 
 
+def test_small_hosts_are_cleaned(spark):
+    # Made up: two different pages of a host share a menu; the pages of the other host are copies.
+    rows = [(0, "a", "menu\nstory"), (1, "a", "menu\nnews"), (2, "b", "menu\nstory"), (3, "b", "menu\nstory")]
+    found = drop_boilerplate(spark.createDataFrame(rows, "page_id int, host string, text string"), "host")
+    assert {r.page_id: r.text for r in found.collect()} == {0: "story", 1: "news", 2: "menu\nstory", 3: "menu\nstory"}
+
+
 def test_empty_table(spark):
     assert drop_boilerplate(pages(spark).limit(0), "host").collect() == []
 
