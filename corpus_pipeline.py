@@ -8,6 +8,8 @@ folder and read back, so a lost executor costs one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,21 @@ from countertrends.operators.materialize import materialize
 from countertrends.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``rejected``; rows without an id stay."""
+def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is among those that ``rejected`` finds.
+
+    Where ids are missing or repeated, rows get keys of their own first, in
+    the order of their ids, so each row is judged by its own text.
+    """
+    unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("doc_id IS NULL OR rows > 1")
+    if not unclear.isEmpty():
+        key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.monotonically_increasing_id().alias("row"))
+        keyed = materialize(docs.select(key.alias("doc_id"), F.struct(*docs.columns).alias("own"), "text"), "keyed")
+        return _without_ids(keyed, rejected(keyed)).select("own.*")
+    return _without_ids(docs, rejected(docs))
+
+
+def _without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     ids = materialize(rejected.select(F.col("doc_id").alias("rejected_id")), "rejected")
     return docs.join(ids, docs["doc_id"] == ids["rejected_id"], "left_anti")
 
@@ -35,13 +50,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by five-word shingles that agree by 80 % or more."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where(~F.col("kept")))
+    return _without(docs, lambda rows: near_duplicates.near_duplicates(rows).where(~F.col("kept")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
-    found = decontamination.benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.where(decontamination.contaminated(F.size("hit_words"), F.col("n_words"))))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return _without(docs, lambda rows: decontamination.benchmark_overlaps(rows, benchmark).where(
+        decontamination.contaminated(F.size("hit_words"), F.col("n_words"))))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,3 +33,14 @@ def test_one_of_many_copies_keeps_its_text(spark, data_root):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, root)
     assert [r.text for r in docs.where("doc_id >= 1000000").collect()] == [text]
+
+
+def test_rows_with_missing_and_repeated_ids_are_judged_by_their_own_text(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    item = spark.read.parquet(f"{root}/benchmark.parquet").orderBy(F.length("text").desc()).first().text
+    clean = "Made up for this test: a grey heron stood by the pond and waited for the rain to stop."
+    docs = spark.createDataFrame([(None, item), (1, item), (1, clean), (2, clean), (2, clean), (None, clean)], "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, root)
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, clean), (1, clean), (2, clean), (2, clean)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, kept, root)
+    assert [tuple(r) for r in kept.collect()] == [(1, clean)]
