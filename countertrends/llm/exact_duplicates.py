@@ -1,11 +1,12 @@
-"""Exact duplicates through an extendible-hash index on shared files.
+"""Exact duplicates by grouping equal texts, written as an index of buckets.
 
-The index maps each distinct text to the row that stays.  A text's 64-bit
-hash is its key, and the leading bits of the key choose its bucket.  The
+The index maps each distinct text to the row that stays.  Grouping by the
+text finds the copies, and rows are looked up by key and SHA-256; buckets
+only lay the index out on shared files.  A text's 64-bit hash is its key,
+and the leading bits of the key choose its bucket.  The
 directory starts with one bucket and doubles wherever a bucket holds more
 than ``bucket_entries`` texts, so buckets stay of even size however many
-texts there are.  Keys that collide form a chain inside their bucket, in
-which whole texts are compared.
+texts there are.
 
 Copies collapse before they are shuffled: the tasks that read the texts
 already combine equal ones, so a text that fills a third of the table
