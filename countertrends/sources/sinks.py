@@ -41,3 +41,8 @@ def to_cells(messages: DataFrame, family: str = CELL_FAMILY, qualifier: str = CE
                           F.col("offset").cast("string"))
     return messages.select(row_key.alias("row_key"), F.lit(family).alias("family"),
                            F.lit(qualifier).alias("qualifier"), F.col("value"))
+
+
+def put_cells(cells: DataFrame, table: str, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Write one cell per row to a table of the wide-column store (a folder for ``parquet``)."""
+    cells.write.format(fmt).options(**(options or {})).mode("append").save(table)
