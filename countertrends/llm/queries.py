@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 
 from countertrends.llm import (
     decontamination, exact_duplicates, line_dedup, near_duplicates, quality, repeated_passages,
-    sentencepieces, token_counts, toxicity)
+    sentencepieces, token_counts, toxicity, url_filters, vector_codes)
 from countertrends.operators.materialize import materialize
 from countertrends.sources.tables import read_table
 
+URL_RULES = {
+    "org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
 
 def tokenizer_file(name: str) -> str:
     """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -107,3 +111,20 @@ def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the passages of documents before it."""
     found = repeated_passages.without_repeats(read_table(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes_with_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector as four one-byte codes, with its error and that of all vectors with its label."""
+    rows = vector_codes.finite_vectors(read_table(spark, root, "embeddings"), carry=("label",))
+    books = vector_codes.learn_codebooks(rows)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    coded = materialize(vector_codes.encode_vectors(rows, books).withColumn("code", code), "codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked."""
+    return url_filters.judge_urls(read_table(spark, root, "pages"), URL_RULES)
