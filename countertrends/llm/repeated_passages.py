@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countertrends.llm.texts import text_slices
+from countertrends.llm.texts import pack_texts, text_slices
 
 WINDOW = 50
 ANCHORS = (6, 24, WINDOW)
@@ -214,16 +214,6 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _repeats(pa.Table.from_batches(held))
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compress each text for its way to the stretches found in it."""
-    codec = pa.Codec("zstd", compression_level=3)
-    for rows, texts in text_slices(batches, "text"):
-        packed = [codec.compress(text, asbytes=True) for text in texts]
-        yield pa.RecordBatch.from_arrays(
-            [rows.column("doc_id"), pa.array([len(t) for t in texts], pa.int64()), pa.array(packed, pa.binary())],
-            ["doc_id", "n_bytes", "packed"])
-
-
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, packed in text_slices(batches, "packed", size_col="n_bytes"):
         removed, spans, kept = [], [], []
@@ -262,6 +252,6 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     repeats = (fragments.repartition("group").sortWithinPartitions("group")
                .mapInArrow(_compare, "doc_id bigint, start int, end int"))
     found = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    packed = rows.mapInArrow(_pack, "doc_id bigint, n_bytes bigint, packed binary")
+    packed = rows.mapInArrow(pack_texts, "doc_id bigint, n_bytes bigint, packed binary")
     return packed.join(found, "doc_id", "left").select("doc_id", "n_bytes", "packed", "found").mapInArrow(
         _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

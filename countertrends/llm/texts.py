@@ -29,3 +29,13 @@ def text_slices(batches: Iterator[pa.RecordBatch], text_col: str,
             total += size
         if start < len(sizes):
             yield batch.slice(start), texts.slice(start).to_pylist()
+
+
+def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id``, ``n_bytes`` and ``packed``: each text in UTF-8, compressed for its way to other tasks."""
+    codec = pa.Codec("zstd", compression_level=3)
+    for rows, texts in text_slices(batches, "text"):
+        packed = [codec.compress(text, asbytes=True) for text in texts]
+        yield pa.RecordBatch.from_arrays(
+            [rows.column("doc_id"), pa.array([len(t) for t in texts], pa.int64()), pa.array(packed, pa.binary())],
+            ["doc_id", "n_bytes", "packed"])
