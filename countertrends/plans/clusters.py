@@ -27,7 +27,7 @@ K = 4
 ITERATIONS = 10
 ML_SEED = 1
 RANDOM_SEED = 7
-FIT_THREADS = 4
+FIT_THREADS = 8
 MONTH = ["month_start", "month"]
 CLUSTERS_SCHEMA = "month_start date, month int, state string, country string, cluster int"
 
