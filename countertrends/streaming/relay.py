@@ -6,8 +6,9 @@ one cell each (row key ``topic:partition:offset``, family ``c``, qualifier
 batch id (a replay adds identical copies), and the store keeps one cell per row key: a
 redelivered message writes the same row key again, which overwrites it.
 Progress is checkpointed, so a restart continues without loss or
-duplicate cells.  With a wide-column connector the batch writer puts the
-cells directly; offline the store is a Parquet folder.
+duplicate cells.  The caller names the store's format and options.  Every
+``COMPACT_EVERY`` batches the store gets a snapshot, so reading it doesn't
+slow down with the number of batches.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from countertrends.streaming import keyed_table
 
 RESULT_TOPIC = "hbase1"
 STORE_TABLE = "t"
+COMPACT_EVERY = 100
 CELL_VALUES = "row_key string, family string, qualifier string, value string"
 
 
@@ -52,18 +54,22 @@ def cells(messages: DataFrame, topic: str = RESULT_TOPIC) -> DataFrame:
     return to_cells(kept)
 
 
-def start_relay(messages: DataFrame, store: str, checkpoint: str, trigger: dict | None = None):
+def start_relay(messages: DataFrame, store: str, checkpoint: str, trigger: dict | None = None,
+                fmt: str = "parquet", options: dict | None = None, compact_every: int = COMPACT_EVERY):
+    """Start the relay into a store of format ``fmt``; returns the ``StreamingQuery``."""
     def put(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % compact_every == 0:
+            keyed_table.compact(batch.sparkSession, store, ["row_key"], CELL_VALUES, batch_id, fmt=fmt, options=options)
         # Redeliveries inside one batch collapse here, across batches on read.
-        keyed_table.write_batch(batch.dropDuplicates(["row_key"]), store, batch_id)
+        keyed_table.write_batch(batch.dropDuplicates(["row_key"]), store, batch_id, fmt=fmt, options=options)
 
     writer = (cells(messages).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(put))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    return keyed_table.read_current(spark, store, ["row_key"], CELL_VALUES)
+def read_store(spark: SparkSession, store: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    return keyed_table.read_current(spark, store, ["row_key"], CELL_VALUES, fmt=fmt, options=options)
 
 
 def relay_topic_to_store(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 
 from countertrends.plans import clusters, continents, exports, messages, panel
+from countertrends.sources.results import read_result, write_result
 from fixtures import REGION_ROWS, counter_edge_feed, panel_rows, write_tables
 
 MESSAGE_SCHEMA = "topic string, partition int, offset bigint, key string, value string, timestamp timestamp"
@@ -133,3 +134,9 @@ def test_ml_clusters_are_slope_intervals(spark, data_root):
         # 1-D k-means clusters are intervals of the slope order; ids follow descending centres.
         assert ids == sorted(ids)
     assert months
+
+
+def test_results_keep_empty_null_and_multi_line_texts(spark, scratch_dir):
+    rows = [(i, text) for i, text in enumerate(["", None, "a\nb", 'say "x", y', "\\", 'q\\"', " pad ", '""'])]
+    write_result(spark.createDataFrame(rows, "id int, name string"), f"{scratch_dir}/r")
+    assert sorted(map(tuple, read_result(spark, f"{scratch_dir}/r", "id int, name string").collect())) == rows

@@ -1,5 +1,9 @@
 """Streams fed in several files, stopped and restarted from their checkpoints."""
 
+from datetime import datetime
+
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -8,7 +12,7 @@ from countertrends.plans import counters
 from countertrends.plans.messages import decode_messages
 from countertrends.sources import counters as C
 from countertrends.streaming import counters as S
-from countertrends.streaming import keyed_table, relay, serving
+from countertrends.streaming import archive, keyed_table, relay, serving
 
 
 def _split(df, column, parts, folder):
@@ -53,6 +57,42 @@ def test_relay_survives_restart_without_duplicates(spark, data_root, scratch_dir
     assert same_rows(spark_rows(cells), spark_rows(want.select(*cells.columns))) is None
 
 
+def test_relay_into_another_format_survives_a_stop_during_compaction(spark, data_root, scratch_dir, monkeypatch):
+    msgs = spark.read.parquet(f"{data_root}/sf0.001/topic_messages.parquet")
+    parts = _split(msgs, "timestamp", 5, f"{scratch_dir}/parts")
+    inbox, store, checkpoint = (f"{scratch_dir}/{x}" for x in ("inbox", "t", "cp"))
+
+    def run():
+        stream = relay.message_stream(spark, inbox, msgs.schema, max_files_per_trigger=1)
+        relay.start_relay(stream, store, checkpoint, fmt="orc", options={"compression": "zlib"}, compact_every=2).awaitTermination()
+
+    for p in parts:
+        spark.read.parquet(p).write.mode("append").parquet(inbox)
+    with monkeypatch.context() as patch:
+        # The snapshot is written, but the job stops before it is listed.
+        patch.setattr(keyed_table, "_LISTED", "broken")
+        with pytest.raises(StreamingQueryException):
+            run()
+    assert keyed_table.newest_snapshot(spark, store) is None
+    run()
+    assert keyed_table.newest_snapshot(spark, store)[0] == 3
+    got, want = relay.read_store(spark, store, "orc"), relay.cells(msgs).distinct()
+    assert same_rows(spark_rows(got), spark_rows(want.select(*got.columns))) is None
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "json", "csv"])
+def test_archive_keeps_messages_as_delivered(spark, scratch_dir, fmt):
+    moment = datetime(2020, 5, 7, 12, 0, 0, 123457)
+    texts = ["", None, " a ", 'x,"y"\r\nz\\', "È\u2028", "null", "="]  # made-up keys and values
+    rows = [(topic, 1, i, text, texts[-i], moment) for topic in ("T", "t", "t ") for i, text in enumerate(texts)]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key string, value string, timestamp timestamp")
+    for _ in range(2):  # the second run delivers everything again
+        messages.repartition(3).write.mode("append").parquet(f"{scratch_dir}/inbox")
+        stream = relay.message_stream(spark, f"{scratch_dir}/inbox", messages.schema, max_files_per_trigger=2)
+        archive.start_archive(stream, f"{scratch_dir}/a", f"{scratch_dir}/cp", fmt, compact_every=2).awaitTermination()
+    assert sorted(map(str, archive.read_archive(spark, f"{scratch_dir}/a", fmt).collect())) == sorted(map(str, messages.collect()))
+
+
 def test_feed_streams_read_a_folder_of_files(spark, data_root, scratch_dir):
     feed = spark.read.parquet(f"{data_root}/sf0.001/counter_feed.parquet")
     feed.repartition(3).write.parquet(f"{scratch_dir}/counter_feed.parquet")
