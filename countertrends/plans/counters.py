@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from countertrends.functions.calendar import week_label, week_start
 from countertrends.operators.deltas import calendar_delta
+from countertrends.operators.joins import join_bounded
 from countertrends.operators.latest import latest_per_key
 from countertrends.session import new_run_dir
 from countertrends.sources import counters as C
@@ -150,11 +151,11 @@ def reporting_gaps(latest: DataFrame) -> DataFrame:
     """
     days = latest.select("area", "day")
     following = days.select("area", F.date_sub("day", 1).alias("day"))
-    before_gap = days.join(following, ["area", "day"], "left_anti")
+    before_gap = join_bounded(days, following, ["area", "day"], "left_anti", null_safe=True)
     spans = days.groupBy("area").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
                                      F.count(F.lit(1)).alias("days"))
     runs = before_gap.groupBy("area").agg(F.count(F.lit(1)).alias("_ends"))
-    return (spans.join(runs, "area", "left")
+    return (join_bounded(spans, runs, "area", "left", null_safe=True)
             .select("area", "first_day", "last_day", "days",
                     (F.datediff("last_day", "first_day") + 1 - F.col("days")).cast("bigint").alias("missing_days"),
                     (F.coalesce(F.col("_ends"), F.lit(0)) - 1).cast("bigint").alias("gaps")))
@@ -220,3 +221,36 @@ def first_vs_final_weekly_means(spark: SparkSession, tables_dir: str) -> DataFra
     return final.join(first, same, "left").select(
         "area", "week_start", "week", "first_healed", "first_swabs", F.coalesce("first_days", F.lit(0)).alias("first_days"),
         "final_healed", "final_swabs", "final_days")
+
+
+def weekly_means_versions(counters: DataFrame) -> DataFrame:
+    """The weekly means as of each Monday (``run``) that had new reports for them.
+
+    A report belongs to its own week, and a Sunday's also to the week after,
+    whose Monday is measured from it.  Only the runs that a week's own
+    reports fall into are computed, from the reports known by then.
+    """
+    own = week_start("day")
+    used_in = F.when(F.dayofweek("day") == 1, F.array(own, F.date_add(own, 7))).otherwise(F.array(own))
+    received = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
+    placed = counters.withColumn("in_week", F.explode(used_in)).withColumn("known", F.date_add(week_start(received), 7))
+    # One report per day and run is enough; this also drops exact repeats.
+    placed = latest_per_key(placed, ["area", "in_week", "day", "known"], LATEST_ORDER, count_col=None)
+    runs = placed.select(F.col("area").alias("_area"), F.col("in_week").alias("_week"), F.col("known").alias("run")).distinct()
+    same = F.col("area").eqNullSafe(F.col("_area")) & (F.col("in_week") == F.col("_week")) & (F.col("known") <= F.col("run"))
+    latest = latest_per_key(placed.join(runs, same), ["area", "run", "in_week", "day"], LATEST_ORDER, count_col=None)
+    increments = calendar_delta(latest.drop("received_at"), ["area", "run", "in_week"], "day", ["healed", "swabs"])
+    return weekly_means(increments.where(F.col("day") >= F.col("in_week")), keys=("run", "area"))
+
+
+def weekly_means_revisions(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """The weekly means that were new or changed in each Monday's run, written with a folder per run."""
+    by_run = Window.partitionBy("area", "week_start").orderBy("run")
+    figures = F.struct("healed", "swabs", "days")
+    versions = weekly_means_versions(C.load_counters(read_feed(spark, tables_dir))).withColumn("_before", F.lag(figures).over(by_run))
+    revised = versions.where(~F.col("_before").eqNullSafe(figures)).select(
+        "run", "area", "week_start", "week", F.when(F.col("_before").isNull(), "new").otherwise("changed").alias("change"),
+        "healed", "swabs", "days")
+    path = out_path or new_run_dir(spark, "weekly_means_revisions")
+    revised.hint("rebalance", F.col("run")).write.mode("errorifexists").partitionBy("run").parquet(path)
+    return spark.read.schema(revised.schema).parquet(path).select(*revised.columns)

@@ -361,3 +361,88 @@ SELECT area, week_start, f.week, i.healed AS first_healed, i.swabs AS first_swab
        f.healed AS final_healed, f.swabs AS final_swabs, f.days AS final_days
 FROM final f LEFT JOIN first i USING (area, week_start)
 """
+
+_COUNTRY_TOTALS = f"{_PANEL_CTES}, totals AS (SELECT country, day, pos, CAST(sum(daily) AS BIGINT) AS total FROM daily GROUP BY ALL)"
+
+COUNTRY_GROWTH_PHASES_SQL = f"""
+WITH {_COUNTRY_TOTALS},
+weeks AS (SELECT t.country, t.day, t.total, CAST(sum(e.total) AS BIGINT) AS cases
+          FROM totals t JOIN totals e ON e.country = t.country AND e.day BETWEEN t.day - 6 AND t.day GROUP BY ALL),
+rising AS (SELECT w.*, b.cases AS before FROM weeks w JOIN weeks b ON b.country = w.country AND b.day = w.day - 7
+           WHERE w.cases > b.cases AND b.day >= (SELECT min(day) + 6 FROM totals)),
+firsts AS (SELECT * FROM rising r WHERE NOT EXISTS (SELECT 1 FROM rising b WHERE b.country = r.country AND b.day = r.day - 1)),
+runs AS (SELECT r.*, (SELECT max(f.day) FROM firsts f WHERE f.country = r.country AND f.day <= r.day) AS start_day FROM rising r)
+SELECT country, start_day, max(day) AS end_day, CAST(count(*) AS INTEGER) AS days, CAST(sum(total) AS BIGINT) AS new_cases,
+       arg_min(before, day) AS level_before, max(cases) AS peak,
+       min(day) FILTER (cases = top) AS peak_day, max(day) = (SELECT max(day) FROM totals) AS ongoing
+FROM (SELECT *, max(cases) OVER (PARTITION BY country, start_day) AS top FROM runs) GROUP BY country, start_day
+"""
+
+WEEKLY_CASE_FORECAST_SQL = f"""
+WITH {_COUNTRY_TOTALS},
+starts AS (SELECT DISTINCT CAST(day + 1 AS DATE) AS week_start FROM totals WHERE isodow(day + 1) = 1
+           AND day + 1 >= (SELECT min(day) + 14 FROM totals)),
+fits AS (SELECT country, week_start, regr_slope(total, day - week_start) AS b, regr_intercept(total, day - week_start) AS a,
+                CAST(sum(total) FILTER (day >= week_start - 7) AS BIGINT) AS last_week
+         FROM totals JOIN starts ON day BETWEEN week_start - 14 AND week_start - 1 GROUP BY ALL)
+SELECT country, week_start, 'W' || weekofyear(week_start) AS week,
+       (SELECT sum(greatest(a + b * x, 0)) FROM range(7) d(x)) AS forecast, last_week,
+       (SELECT CAST(sum(total) AS BIGINT) FROM totals t
+        WHERE t.country = f.country AND t.day BETWEEN f.week_start AND f.week_start + 6) AS actual
+FROM fits f
+"""
+
+SETTLED_TREND_RANKING_SQL = f"""
+WITH {_PANEL_CTES},
+least AS (SELECT state, country, pos, cumulative,
+                 min(cumulative) OVER (PARTITION BY state, country ORDER BY pos ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS settled
+          FROM cum),
+steps AS (SELECT state, country, pos, settled - lag(settled, 1, 0) OVER area AS step,
+                 greatest(lag(cumulative) OVER area - cumulative, 0) AS fall
+          FROM least WINDOW area AS (PARTITION BY state, country ORDER BY pos)),
+settled AS (SELECT state, country, CAST(coalesce(sum(fall), 0) AS BIGINT) AS withdrawn,
+                   CAST(count(*) * sum(pos::HUGEINT * step) - sum(pos) * sum(step) AS DOUBLE)
+                   / CAST(count(*) * sum(pos * pos) - sum(pos) * sum(pos) AS DOUBLE) AS settled_slope
+            FROM steps GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (ORDER BY slope DESC, state, country) AS rank,
+                  row_number() OVER (ORDER BY settled_slope DESC, state, country) AS settled_rank
+           FROM trend JOIN settled USING (state, country))
+SELECT state, country, rank, settled_rank, slope, settled_slope, withdrawn FROM ranked WHERE rank <= 100 OR settled_rank <= 100
+"""
+
+NEARBY_OUTBREAKS_SQL = f"""
+WITH distinct_rows AS (SELECT row_number() OVER () AS id, * FROM (SELECT DISTINCT * FROM case_panel)),
+long AS (UNPIVOT distinct_rows ON COLUMNS('^d_') INTO NAME label VALUE cumulative),
+steps AS (SELECT id, label, greatest(cumulative - lag(cumulative) OVER (PARTITION BY id ORDER BY label), 0) AS step FROM long),
+recent AS (SELECT id, sum(step) AS cases FROM steps
+           WHERE label IN (SELECT DISTINCT label FROM long ORDER BY label DESC LIMIT 14) GROUP BY id),
+sites AS (SELECT {_state_key()} AS state, {_norm('country')} AS country, lat, lon, CAST(sum(cases) AS BIGINT) AS own_cases
+          FROM distinct_rows JOIN recent USING (id)
+          WHERE abs(lat) <= 90 AND abs(lon) <= 180 AND NOT (lat = 0 AND lon = 0) GROUP BY ALL),
+pairs AS (SELECT s.*, o.own_cases AS other FROM sites s LEFT JOIN sites o
+          ON (s.state, s.country, s.lat, s.lon) <> (o.state, o.country, o.lat, o.lon)
+          AND 12742 * asin(sqrt(least(1, pow(sin(radians(o.lat - s.lat) / 2), 2)
+              + cos(radians(s.lat)) * cos(radians(o.lat)) * pow(sin(radians(o.lon - s.lon) / 2), 2)))) <= 200)
+SELECT state, country, lat, lon, own_cases, count(other) AS nearby_sites, CAST(coalesce(sum(other), 0) AS BIGINT) AS nearby_cases
+FROM pairs GROUP BY ALL
+"""
+
+WEEKLY_MEANS_REVISIONS_SQL = f"""
+WITH {_FEED_CTES},
+runs AS (SELECT unnest(generate_series(date_trunc('week', min(received_at)::TIMESTAMP) + INTERVAL 7 DAY,
+                                       date_trunc('week', max(received_at)::TIMESTAMP) + INTERVAL 7 DAY, INTERVAL 7 DAY)) AS run
+         FROM loaded),
+known AS (SELECT run, area, day, arg_max((healed, swabs), (received_at, healed, swabs)) AS best
+          FROM runs JOIN loaded ON received_at::TIMESTAMP < run GROUP BY ALL),
+steps AS (SELECT k.run, k.area, k.day, k.best[1] - coalesce(p.best[1], 0) AS healed, k.best[2] - coalesce(p.best[2], 0) AS swabs
+          FROM known k LEFT JOIN known p ON p.run = k.run AND p.area = k.area AND p.day = k.day - 1),
+means AS (SELECT CAST(run AS DATE) AS run, area, CAST(date_trunc('week', day) AS DATE) AS week_start, 'W' || weekofyear(day) AS week,
+                 avg(healed) AS healed, avg(swabs) AS swabs, count(*) AS days FROM steps GROUP BY ALL)
+SELECT m.run, m.area, m.week_start, m.week, CASE WHEN b.run IS NULL THEN 'new' ELSE 'changed' END AS change, m.healed, m.swabs, m.days
+FROM means m LEFT JOIN means b ON b.area = m.area AND b.week_start = m.week_start AND b.run = m.run - 7
+WHERE b.run IS NULL OR (b.healed, b.swabs, b.days) <> (m.healed, m.swabs, m.days)
+"""
+
+ARCHIVE_AND_REPLAY_TOPICS_SQL = """
+SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" FROM topic_messages
+"""

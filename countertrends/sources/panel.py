@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from countertrends.functions.calendar import month_start, week_label, week_start
 from countertrends.functions.names import area_key, is_country_level, normalize_name, scrub_commas
+from countertrends.operators.joins import join_bounded
 
 FIRST_DATE_COLUMN = 4
 LABEL_PATTERN = re.compile(r"d_([0-9]{4})_([0-9]{2})_([0-9]{2})")
@@ -279,7 +280,7 @@ def panel_entities(panel: DataFrame, first_date_col: int = FIRST_DATE_COLUMN) ->
            .groupBy("state", "country").agg(F.count(F.lit(1)).alias("raw_rows")))
     distinct = (_distinct_keyed(panel, labels, first_date_col).groupBy("state", "country")
                 .agg(F.count(F.lit(1)).alias("distinct_rows"), F.max("_country_level").alias("country_level")))
-    return raw.join(distinct, ["state", "country"], "inner").select(
+    return join_bounded(raw, distinct, ["state", "country"], null_safe=True).select(
         "state", "country", "raw_rows", "distinct_rows", "country_level")
 
 

@@ -96,9 +96,9 @@ def _refresh_weeks(spark: SparkSession, changed: DataFrame, table: str, weekly_t
     days = F.col("week").isin(weeks | before) & (F.col("week").isin(weeks) | F.col("day").isin(last_days))
     current = keyed_table.read_current(spark, table, ["area", "day"], LATEST_VALUES, where=days,
                                        layout=LATEST_LAYOUT)
-    affected = join_bounded(current, touched.select("area").distinct(), "area", "left_semi")
+    affected = join_bounded(current, touched.select("area").distinct(), "area", "left_semi", null_safe=True)
     means = CN.weekly_means(CN.daily_increments(affected))
-    refreshed = means.join(touched, ["area", "week_start"], "left_semi")
+    refreshed = join_bounded(means, touched, ["area", "week_start"], "left_semi", null_safe=True)
     keyed_table.write_batch(refreshed, weekly_table, batch_id)
 
 

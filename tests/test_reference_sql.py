@@ -3,8 +3,8 @@
 import pytest
 
 from compare import duckdb_rows, same_rows, spark_rows
-from countertrends.plans import clusters, continents, counters, messages, oracle, panel
-from countertrends.streaming import relay
+from countertrends.plans import clusters, continents, counters, messages, oracle, outlook, panel
+from countertrends.streaming import archive, relay
 
 CASES = {
     "drop_header_rows": (counters.drop_header_rows, oracle.DROP_HEADER_ROWS_SQL),
@@ -47,6 +47,12 @@ CASES = {
     "weekly_situation_report": (continents.weekly_situation_report, oracle.WEEKLY_SITUATION_REPORT_SQL),
     "weekly_outbreak_indicators": (counters.weekly_outbreak_indicators, oracle.WEEKLY_OUTBREAK_INDICATORS_SQL),
     "first_vs_final_weekly_means": (counters.first_vs_final_weekly_means, oracle.FIRST_VS_FINAL_WEEKLY_MEANS_SQL),
+    "weekly_means_revisions": (counters.weekly_means_revisions, oracle.WEEKLY_MEANS_REVISIONS_SQL),
+    "country_growth_phases": (outlook.country_growth_phases, oracle.COUNTRY_GROWTH_PHASES_SQL),
+    "weekly_case_forecast": (outlook.weekly_case_forecast, oracle.WEEKLY_CASE_FORECAST_SQL),
+    "settled_trend_ranking": (outlook.settled_trend_ranking, oracle.SETTLED_TREND_RANKING_SQL),
+    "nearby_outbreaks": (outlook.nearby_outbreaks, oracle.NEARBY_OUTBREAKS_SQL),
+    "archive_and_replay_topics": (archive.archive_and_replay_topics, oracle.ARCHIVE_AND_REPLAY_TOPICS_SQL),
 }
 
 
