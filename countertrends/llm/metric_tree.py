@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import numpy as np
 
-BRANCHES = 8
-LEAF = 16
+BRANCHES = 4
+LEAF = 64
 SLACK = 1e-9  # relative; far above the rounding of the distances below
 
 
