@@ -84,10 +84,11 @@ class NeighbourVote:
 
 
 def fit_quality(labelled: DataFrame) -> NeighbourVote:
-    """Learn from the columns ``text`` and ``label`` (0 or 1) of at most ``MAX_LABELLED`` rows.
+    """Learn from the columns ``text`` and ``label`` (0 or 1).
 
-    The caller picks the rows; any beyond the bound are refused.  Rows
-    without a label are ignored, and null texts count as empty.
+    Of more than ``MAX_LABELLED`` rows, that many are learned from, picked
+    by a hash of what their texts look like.  Rows without a label are
+    ignored, and null texts count as empty.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, "text"):
@@ -96,9 +97,8 @@ def fit_quality(labelled: DataFrame) -> NeighbourVote:
                                              ["counts", "label"])
 
     rows = (labelled.where("label IS NOT NULL").select("text", F.col("label").cast("int").alias("label"))
-            .limit(MAX_LABELLED + 1).mapInArrow(count, "counts binary, label int").toArrow())
-    if len(rows) > MAX_LABELLED:
-        raise ValueError(f"more than {MAX_LABELLED} labelled texts")
+            .mapInArrow(count, "counts binary, label int")
+            .orderBy(F.xxhash64("counts"), "counts", "label").limit(MAX_LABELLED).toArrow())
     rows = rows.sort_by([("counts", "ascending"), ("label", "ascending")])  # so that equal input gives an equal model
     counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.float16).reshape(-1, PATTERNS)
     return NeighbourVote.fit(counts.astype(np.float32), np.array(rows.column("label").to_pylist()))

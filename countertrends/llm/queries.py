@@ -67,8 +67,12 @@ def _some(ids: DataFrame, most: int) -> DataFrame:
 
 
 def learn_quality(spark: SparkSession, root: str) -> quality.NeighbourVote:
-    """The quality classifier, from up to 8,192 labelled documents outside the held-out fifth."""
-    labels = read_table(spark, root, "labels").where("quality IS NOT NULL").select("doc_id", F.col("quality").alias("label"))
+    """The quality classifier, from up to 8,192 labelled documents outside the held-out fifth.
+
+    An id with several labels counts with the highest, for each of its documents.
+    """
+    labels = (read_table(spark, root, "labels").where("doc_id IS NOT NULL AND quality IS NOT NULL")
+              .groupBy("doc_id").agg(F.max("quality").alias("label")))
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return quality.fit_quality(docs.join(F.broadcast(_some(labels, quality.MAX_LABELLED)), "doc_id"))
 
@@ -89,8 +93,8 @@ def learn_toxicity(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
     labels = read_table(spark, root, "labels").where(~held_out(F.col("doc_id")))
     prior = labels.agg(F.avg(F.when(F.col("toxic") == 1, 1.0).when(F.col("toxic") == 0, 0.0))).first()[0] or 0.0
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    toxic = _some(labels.where("toxic = 1").select("doc_id"), toxicity.MAX_TOXIC)
-    other = _some(docs.select("doc_id"), toxicity.MAX_UNLABELLED)
+    toxic = _some(labels.where("doc_id IS NOT NULL AND toxic = 1").select("doc_id").distinct(), toxicity.MAX_TOXIC)
+    other = _some(docs.where("doc_id IS NOT NULL").select("doc_id").distinct(), toxicity.MAX_UNLABELLED)
     picked = toxic.withColumn("toxic", F.lit(True)).union(other.withColumn("toxic", F.lit(False)))
     return toxicity.fit_toxicity(materialize(docs.join(F.broadcast(picked), "doc_id").select("text", "toxic"), "texts"), prior)
 

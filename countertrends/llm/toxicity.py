@@ -136,10 +136,11 @@ def telling_pieces(texts: DataFrame) -> np.ndarray:
 def fit_toxicity(texts: DataFrame, prior: float) -> ToxicityModel:
     """Learn from the columns ``text`` and ``toxic``: true for confirmed texts, false for unlabelled ones.
 
-    ``prior`` is the share of toxic texts among the unlabelled.  There may
-    be ``MAX_TOXIC`` and ``MAX_UNLABELLED`` rows in all; the caller picks
-    them, and more are refused.  Without texts of both kinds, or pieces that
-    tell them apart, every text scores below 0.5.
+    ``prior`` is the share of toxic texts among the unlabelled.  The
+    features are the ``MAX_PIECES`` most telling pieces of all these texts.
+    The weights come from up to ``MAX_TOXIC`` and ``MAX_UNLABELLED`` texts,
+    picked by a hash of the features they have.  Without texts of both
+    kinds, or pieces that tell them apart, every text scores below 0.5.
     """
     pieces = telling_pieces(texts)
     model = ToxicityModel(pieces, np.zeros(len(pieces), np.float32), 1.0)
@@ -152,10 +153,10 @@ def fit_toxicity(texts: DataFrame, prior: float) -> ToxicityModel:
             yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in found], pa.binary()), rows.column("toxic")],
                                              ["found", "toxic"])
 
-    rows = texts.limit(MAX_TOXIC + MAX_UNLABELLED + 1).mapInArrow(find, "found binary, toxic boolean").toArrow()
-    if len(rows) > MAX_TOXIC + MAX_UNLABELLED:
-        raise ValueError(f"more than {MAX_TOXIC + MAX_UNLABELLED} texts to learn from")
-    rows = rows.sort_by("found")  # so that equal input gives an equal model
+    features = texts.mapInArrow(find, "found binary, toxic boolean")
+    picked = [features.where(kind).orderBy(F.xxhash64("found"), "found").limit(most)
+              for kind, most in ((F.col("toxic"), MAX_TOXIC), (~F.col("toxic"), MAX_UNLABELLED))]
+    rows = picked[0].union(picked[1]).toArrow().sort_by("found")  # so that equal input gives an equal model
     toxic = np.array(rows.column("toxic").to_pylist(), bool)
     packed = np.frombuffer(b"".join(rows.column("found").to_pylist()), np.uint8).reshape(len(rows), -1)
     found = np.unpackbits(packed, axis=1, count=len(pieces)).astype(np.float32)
