@@ -24,6 +24,7 @@ from countertrends.llm.texts import text_slices
 SPACE = "▁"
 INDEX_CHARS = 200_000
 REMEMBERED_STRINGS = 300_000
+REMEMBERED_CHARS = 32  # longer strings are forgotten after their batch
 NONE = np.iinfo(np.int32).max
 
 
@@ -151,7 +152,8 @@ class PieceCodec:
         if len(self.known) > REMEMBERED_STRINGS:
             self.known.clear()
         batch, size = [], 0
-        for string in set().union(*parts) - self.known.keys():
+        new = set().union(*parts) - self.known.keys()
+        for string in new:
             batch.append(string)
             size += len(string)
             if size > INDEX_CHARS:
@@ -159,7 +161,11 @@ class PieceCodec:
                 batch, size = [], 0
         if batch:
             self._learn(batch)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.int32) for p in parts]
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.int32) for p in parts]
+        for string in new:
+            if len(string) > REMEMBERED_CHARS:
+                del self.known[string]
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids; bytes that are not UTF-8 become U+FFFD."""

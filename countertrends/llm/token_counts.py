@@ -19,6 +19,7 @@ from countertrends.llm.texts import text_slices
 
 ENCODE_BYTES = 1_000_000
 REMEMBERED_STRINGS = 400_000
+REMEMBERED_CHARS = 32  # longer strings are forgotten after their batch
 
 
 class TokenCounter:
@@ -51,8 +52,13 @@ class TokenCounter:
         parts = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.lengths) > REMEMBERED_STRINGS:
             self.lengths.clear()
-        self._learn(set().union(*parts) - self.lengths.keys())
-        return [sum(map(self.lengths.__getitem__, p)) for p in parts]
+        new = set().union(*parts) - self.lengths.keys()
+        self._learn(new)
+        counts = [sum(map(self.lengths.__getitem__, p)) for p in parts]
+        for string in new:
+            if len(string) > REMEMBERED_CHARS:
+                del self.lengths[string]
+        return counts
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 2048,

@@ -3,7 +3,7 @@ import random
 
 from sentencepiece import SentencePieceProcessor
 
-from countertrends.llm.sentencepieces import PieceCodec, sentencepiece_tokens
+from countertrends.llm.sentencepieces import REMEMBERED_CHARS, PieceCodec, sentencepiece_tokens
 from rows import by_id, odd_docs
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -33,3 +33,9 @@ def test_random_strings_equal_the_library():
 
 def test_empty_table(spark):
     assert sentencepiece_tokens(odd_docs(spark).limit(0), PATH).collect() == []
+
+
+def test_long_strings_are_not_remembered():
+    codec = PieceCodec(PATH)
+    first, again = (codec.encode(["short " + "ab" * 500])[0].tolist() for _ in range(2))
+    assert first == again and codec.known and max(map(len, codec.known)) <= REMEMBERED_CHARS

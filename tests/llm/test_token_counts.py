@@ -2,7 +2,7 @@ import os
 
 from tokenizers import Tokenizer
 
-from countertrends.llm.token_counts import token_counts
+from countertrends.llm.token_counts import REMEMBERED_CHARS, TokenCounter, token_counts
 from rows import by_id, odd_docs
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -22,3 +22,9 @@ def test_counts_equal_whole_text_encoding(spark, data_root):
 
 def test_empty_table(spark):
     assert token_counts(odd_docs(spark).limit(0), PATH).collect() == []
+
+
+def test_long_strings_are_not_remembered():
+    counter = TokenCounter(PATH)
+    assert counter.count(["short " + "ab" * 500] * 2) == counter.count(["short " + "ab" * 500] * 2)
+    assert counter.lengths and max(map(len, counter.lengths)) <= REMEMBERED_CHARS
