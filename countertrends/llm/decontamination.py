@@ -7,7 +7,8 @@ words of an item, or all words of a shorter item; the words of every window
 that occurs in a document are hits.
 
 The benchmark is read in blocks of bounded size, each with an automaton of
-its own, so only one block is ever sent to the executors at a time.
+its own.  The hits of a block are written before the next one is sent, so
+that a task never holds more than one automaton.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countertrends.llm.texts import text_slices
+from countertrends.operators.materialize import materialize
 
 WINDOW_WORDS = 13
 BLOCK_BYTES = 4_000_000
@@ -135,11 +137,11 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list
     block, size = [], 0
     rows = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")), F.coalesce(F.col(text_col), F.lit("")))
     for item_id, text in rows.toLocalIterator():
-        block.append((item_id, text))
-        size += len(text)
         if size >= BLOCK_BYTES:
             yield block
             block, size = [], 0
+        block.append((item_id, text))
+        size += len(text)
     yield block
 
 
@@ -160,7 +162,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     out = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                       F.array().cast("array<int>").alias("hit_words"), F.array().cast("array<string>").alias("item_ids"))
     context = docs.sparkSession.sparkContext
+    sent = None
     for block in _blocks(benchmark, item_col, item_text_col):
+        if sent:
+            out = materialize(out.select("doc_id", "text", "hit_words", "item_ids"), "benchmark-hits")
+            sent.unpersist()
         sent = context.broadcast(block)
 
         def scan(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:

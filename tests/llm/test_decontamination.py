@@ -1,7 +1,8 @@
+import hashlib
 import random
 import re
 
-from countertrends.llm import decontamination
+from countertrends.llm import decontamination, queries
 from countertrends.llm.decontamination import ItemAutomaton, benchmark_overlaps, split_words
 from rows import by_id, odd_docs
 
@@ -49,3 +50,26 @@ def test_empty_tables(spark):
     docs = odd_docs(spark)
     assert all(not r.hit_words for r in benchmark_overlaps(docs, docs.limit(0).withColumnRenamed("doc_id", "item_id")).collect())
     assert benchmark_overlaps(docs.limit(0), docs.withColumnRenamed("doc_id", "item_id")).collect() == []
+
+
+def test_query_matches_brute_force(spark, scratch_dir):
+    # Made-up documents, some with passages of made-up benchmark items.
+    rng = random.Random(7)
+    vocabulary = [f"w{i}" for i in range(200)]
+    items = [(f"item-{i}", " ".join(rng.choices(vocabulary, k=rng.choice([0, 2, 13, 20, 30])))) for i in range(30)]
+    docs = [(-1, None), (-2, "")]
+    for i in range(80):
+        words = rng.choices(vocabulary, k=rng.randint(1, 400))
+        passage = rng.choice(items)[1].split()[rng.randint(0, 5):]
+        docs.append((i, " ".join(words + passage * (i % 2) + words[:9])))
+    spark.createDataFrame(docs, "doc_id bigint, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    expected = {}
+    for doc_id, text in docs:
+        words = (text or "").split()
+        hits, found = brute_force(words, [(i, t.split()) for i, t in items], 13)
+        digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
+        expected[doc_id] = (doc_id, len(words), len(hits), len(found), digest, len(hits) > 0 and 20 * len(hits) >= len(words))
+    found = by_id(queries.document_contamination(spark, scratch_dir))
+    assert {k: tuple(r) for k, r in found.items()} == expected
+    assert len({r.contaminated for r in found.values()}) == 2

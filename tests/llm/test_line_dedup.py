@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from countertrends.llm.line_dedup import drop_boilerplate, html_lines, page_host
@@ -44,3 +47,20 @@ def test_host_and_lines_of_a_page(spark):
     row = spark.createDataFrame([(html, "HTTPS://me@www.Example.org:80/a?b"), (None, "not an address")], "html string, url string").select(
         html_lines(F.col("html")).alias("lines"), page_host(F.col("url")).alias("host")).collect()
     assert tuple(row[0]) == ("T\nOne two\nx\ny", "example.org") and tuple(row[1]) == (None, None)
+
+
+def test_matches_brute_force(spark):
+    # Made-up pages of common and rare lines, some with blanks around them, on hosts of very different size.
+    rng = random.Random(6)
+    lines = [f"line {i}" for i in range(60)]
+    rows = []
+    for i in range(400):
+        own = rng.choices(lines, weights=[1 / (j + 1) for j in range(60)], k=rng.randint(0, 6))
+        rows.append((i, rng.choice("aaaaaabbc"), "\n".join(rng.choice(["", " "]) + line for line in own)))
+    distinct = {(host, frozenset(line.strip() for line in text.split("\n")) - {""}) for _, host, text in rows}
+    pages = Counter(host for host, _ in distinct)
+    with_line = Counter((host, line) for host, page in distinct for line in page)
+    gone = {(host, line) for (host, line), n in with_line.items() if n >= 2 and n > 0.2 * pages[host]}
+    expected = {i: "\n".join(line for line in text.split("\n") if (host, line.strip()) not in gone) for i, host, text in rows}
+    found = drop_boilerplate(spark.createDataFrame(rows, "page_id int, host string, text string"), "host", max_share=0.2)
+    assert gone and {r.page_id: r.text for r in found.collect()} == expected
