@@ -6,6 +6,10 @@ mostly share an anchor.  Each such run of windows travels as one fragment of
 text to the group of its anchor, where all equal windows meet.  A group
 holds a few megabytes, and a task works through its groups one by one.
 
+Fragments travel in bins of many groups, and the receiving task splits each
+bin.  The packets that cross the network so stay as large, and pack as well,
+for tables a hundred times larger.
+
 Of equal fragments read together, only that of the smallest id travels with
 its text.  The others are repeats already, so a passage that very many
 documents share reaches its group once for each few megabytes of text.
@@ -25,27 +29,44 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countertrends.llm.texts import pack_texts, text_slices
+from countertrends.llm.texts import SLICE_BYTES, pack_texts, text_slices
+from countertrends.operators.materialize import materialize
 
 WINDOW = 50
 ANCHORS = (6, 24, WINDOW)
 GROUP_BYTES = 4_000_000
+BINS = 384
+BIN_BYTES = 1_000_000_000  # beyond BINS of these, there are more bins
+SPLIT_BYTES = 8_000_000
+PACK_LEVEL = 4
 SAMPLE = 0.01
 LEAST_SHARE = 1e-7  # of all fragments; so at most ten million anchors of a length are common
 
 _BYTE = np.random.default_rng(20240301).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
+_KEPT_POWERS: dict[int, np.ndarray] = {}
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``base``; those that a usual slice needs are kept."""
+    if count > SLICE_BYTES:
+        return np.cumprod(np.full(count, base, np.uint64))
+    if base not in _KEPT_POWERS:
+        _KEPT_POWERS[base] = np.cumprod(np.full(SLICE_BYTES, base, np.uint64))
+    return _KEPT_POWERS[base][:count]
 
 
 def _hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of the ``size`` bytes from each position on."""
     many = max(len(data) - size + 1, 0)
-    powers = np.cumprod(np.full(len(data), _BASE, np.uint64))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * powers)))
-    h = (sums[size:] - sums[:-size])[:many] * np.cumprod(np.full(many, pow(_BASE, -1, 2**64), np.uint64))
-    h = (h ^ (h >> np.uint64(31))) * _MIX
-    return h ^ (h >> np.uint64(29))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * _powers(_BASE, len(data)), out=sums[1:])
+    h = (sums[size:] - sums[:-size])[:many] * _powers(pow(_BASE, -1, 2**64), many)
+    h ^= h >> np.uint64(31)
+    h *= _MIX
+    h ^= h >> np.uint64(29)
+    return h
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -123,62 +144,114 @@ def _known(ids: np.ndarray, sizes: np.ndarray, data: np.ndarray, at: np.ndarray)
     return known
 
 
-_PACKED = {"ids": np.int64, "starts": np.int32, "sizes": np.uint8, "text": np.uint8}
+_FRAGMENT = {"ids": np.int64, "versions": np.int64, "starts": np.int32, "sizes": np.uint8}
+_SENT = {**_FRAGMENT, "parts": np.int32}
+
+
+def _schema(columns: dict[str, type]) -> str:
+    return "place bigint, fragments bigint, bytes bigint, " + ", ".join(f"{c} binary" for c in (*columns, "text"))
 
 
 def _planes(values: np.ndarray) -> bytes:
     """All first bytes of the values, then all second ones, and so on, which packs better."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes() if values.itemsize > 1 else values.tobytes()
+
+
+def _joined(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The bytes from each start on, as many as its length says."""
+    view = memoryview(data)
+    return np.frombuffer(b"".join([view[a:b] for a, b in zip(starts.tolist(), (starts + lengths).tolist())]), np.uint8)
 
 
-def _send(groups: int, common: list[np.ndarray]):
+def _packets(place: np.ndarray, values: dict[str, np.ndarray], columns: dict[str, type], text: np.ndarray,
+             lengths: np.ndarray, level: int) -> pa.RecordBatch:
+    """One row for each series of fragments with the same place; ``text`` joins theirs, of these lengths."""
+    codec = pa.Codec("zstd", compression_level=level)
+    bounds = np.append(_heads(place), len(place))
+    ends = np.append(0, np.cumsum(lengths, dtype=np.int64))[bounds]
+    arrays = [(values[c].astype(kind), bounds) for c, kind in columns.items()] + [(text, ends)]
+    packed = [pa.array([codec.compress(_planes(array[a:b]), asbytes=True) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+              for array, cuts in arrays]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(place[bounds[:-1]]), pa.array(np.diff(bounds)), pa.array(np.diff(ends)), *packed],
+        ["place", "fragments", "bytes", *columns, "text"])
+
+
+def _layout(total: int) -> tuple[int, int]:
+    """The number of bins for ``total`` bytes of text, and of groups in each."""
+    fragments = 3 * total  # neighbours overlap, so that they have about three times the text
+    bins = max(BINS, fragments // BIN_BYTES)
+    return bins, max(1, -(-fragments // (GROUP_BYTES * bins)))
+
+
+def _send(bins: int, parts: int, common: list[np.ndarray]):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", compression_level=6)
         for rows, texts in text_slices(batches, "text"):
             if sum(map(len, texts)) < WINDOW:
                 continue
             anchor, text, start, size, data, at = _fragments(texts, common)
             if not len(anchor):
                 continue
-            group = ((anchor * _MIX >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
-            ids = rows.column("doc_id").to_numpy(zero_copy_only=False)[text]
+            mixed = anchor * _MIX >> np.uint64(20)
+            place = (mixed % np.uint64(bins)).astype(np.int64)
+            part = (mixed // np.uint64(bins) % np.uint64(parts)).astype(np.int64)
+            ids, versions = (rows.column(c).to_numpy(zero_copy_only=False)[text] for c in ("doc_id", "version"))
             known = _known(ids, size, data, at)
-            # Known repeats travel in a row of their own, without text, and so with a size of 0.
-            group[known], size_sent = group[0], np.where(known, 0, size)
-            order = np.lexsort((known, group))
-            group, known, ids, start, size, size_sent, at = (x[order] for x in (group, known, ids, start, size, size_sent, at))
-            first = np.flatnonzero(np.append(True, (group[1:] != group[:-1]) | (known[1:] != known[:-1])))
-            bounds = np.append(first, len(group))
-            cuts = dict.fromkeys(_PACKED, bounds) | {"text": np.append(0, np.cumsum(size_sent))[bounds]}
-            values = {"ids": ids, "starts": start, "sizes": size, "text": data[_ranges(at, size_sent)]}
-            packed = [pa.array([codec.compress(_planes(values[c][a:b].astype(kind)), asbytes=True)
-                                for a, b in zip(cuts[c][:-1], cuts[c][1:])], pa.binary()) for c, kind in _PACKED.items()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(group[first]), pa.array(np.diff(bounds)), pa.array(np.diff(cuts["text"])), *packed],
-                ["group", "fragments", "bytes", *_PACKED])
+            # Known repeats travel in a row of their own, without text.
+            place[known], lengths = place[0], np.where(known, 0, size)
+            values = {"ids": ids, "versions": versions, "starts": start, "sizes": size, "parts": part}
+            order = np.lexsort((part, place, known))
+            for some in np.split(order, [np.count_nonzero(~known)]):
+                if len(some):
+                    yield _packets(place[some], {c: v[some] for c, v in values.items()}, _SENT,
+                                   _joined(data, at[some], lengths[some]), lengths[some], PACK_LEVEL)
 
     return send
 
 
 def _unpacked(rows: pa.Table, column: str) -> np.ndarray:
-    kind, counts = np.dtype(_PACKED[column]), rows.column("bytes" if column == "text" else "fragments").to_pylist()
-    parts = [pa.decompress(x, n * kind.itemsize, "zstd", asbytes=True) for x, n in zip(rows.column(column).to_pylist(), counts)]
-    values = [np.frombuffer(part, np.uint8).reshape(kind.itemsize, -1).T.tobytes() for part in parts]
+    kind, counts = np.dtype(_SENT.get(column, np.uint8)), rows.column("bytes" if column == "text" else "fragments").to_pylist()
+    values = [pa.decompress(x, n * kind.itemsize, "zstd", asbytes=True) for x, n in zip(rows.column(column).to_pylist(), counts)]
+    if kind.itemsize > 1:
+        values = [np.frombuffer(value, np.uint8).reshape(kind.itemsize, -1).T.tobytes() for value in values]
     return np.frombuffer(b"".join(values), kind)
 
 
-def _stretches(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+def _split(parts: int):
+    """Deal the fragments of whole bins to their groups."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, _ in text_slices(batches, "text", SPLIT_BYTES, "bytes"):
+            with_text = pc.greater(rows.column("bytes"), 0)
+            yield rows.filter(pc.invert(with_text)).drop_columns(["parts"])
+            sent = pa.Table.from_batches([rows.filter(with_text)])
+            if len(sent):
+                values = {c: _unpacked(sent, c) for c in _SENT}
+                place = np.repeat(sent.column("place").to_numpy(), sent.column("fragments").to_numpy()) * parts + values["parts"]
+                ends = np.append(0, np.cumsum(values["sizes"], dtype=np.int64))
+                # Packets are sorted by part, so what moves are series of fragments.
+                first = _heads(place)
+                after = np.append(first[1:], len(place))
+                order = np.argsort(place[first], kind="stable")
+                first, after = first[order], after[order]
+                text = _joined(_unpacked(sent, "text"), ends[first], ends[after] - ends[first])
+                moved = _ranges(first, after - first)
+                yield _packets(place[moved], {c: v[moved] for c, v in values.items()}, _FRAGMENT, text, values["sizes"][moved], 1)
+
+    return split
+
+
+def _stretches(ids: np.ndarray, versions: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
     """One row for each series of stretches that overlap or touch."""
-    apart = (ids[1:] != ids[:-1]) | (starts[1:] > ends[:-1]) | (starts[1:] < starts[:-1])
+    apart = (ids[1:] != ids[:-1]) | (versions[1:] != versions[:-1]) | (starts[1:] > ends[:-1]) | (starts[1:] < starts[:-1])
     first, last = (np.append(True, apart), np.append(apart, True)) if len(ids) else (slice(0), slice(0))
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids[first]), pa.array(starts[first].astype(np.int32)), pa.array(ends[last].astype(np.int32))],
-        ["doc_id", "start", "end"])
+        [pa.array(ids[first]), pa.array(versions[first]), pa.array(starts[first].astype(np.int32)), pa.array(ends[last].astype(np.int32))],
+        ["doc_id", "version", "start", "end"])
 
 
 def _repeats(rows: pa.Table) -> pa.RecordBatch:
     """The stretches of one group's fragments that documents with smaller ids have too."""
-    ids, starts, sizes, data = (_unpacked(rows, column) for column in _PACKED)
+    ids, versions, starts, sizes, data = (_unpacked(rows, column) for column in (*_FRAGMENT, "text"))
     sizes = sizes.astype(np.int64)
     windows = sizes - WINDOW + 1
     fragment = np.repeat(np.arange(len(sizes)), windows)
@@ -190,7 +263,7 @@ def _repeats(rows: pa.Table) -> pa.RecordBatch:
     earlier[order] = np.repeat(least, np.diff(np.append(heads, len(h)))) < ids[fragment[order]]
     at = np.flatnonzero(earlier)
     begin = _ranges(starts.astype(np.int64), windows)[at]
-    return _stretches(ids[fragment[at]], begin, begin + WINDOW)
+    return _stretches(ids[fragment[at]], versions[fragment[at]], begin, begin + WINDOW)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,14 +272,14 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         with_text = pc.greater(batch.column("bytes"), 0)
         known = pa.Table.from_batches([batch.filter(pc.invert(with_text))])
-        ids, starts, sizes = (_unpacked(known, column) for column in ("ids", "starts", "sizes"))
-        yield _stretches(ids, starts, starts + sizes)
+        ids, versions, starts, sizes = (_unpacked(known, column) for column in _FRAGMENT)
+        yield _stretches(ids, versions, starts, starts + sizes)
         batch = batch.filter(with_text)
-        group = batch.column("group").to_numpy()
+        group = batch.column("place").to_numpy()
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
         for a, b in zip(cuts[:-1], cuts[1:]):
             if b > a:
-                if held and held[-1].column("group")[0].as_py() != group[a]:
+                if held and held[-1].column("place")[0].as_py() != group[a]:
                     yield _repeats(pa.Table.from_batches(held))
                     held = []
                 held.append(batch.slice(a, b - a))
@@ -233,25 +306,36 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(spans, pa.int64()), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _with_versions(rows: DataFrame) -> DataFrame:
+    """``rows`` with a ``version``: 0, or a hash of the text where several rows have one ``doc_id``."""
+    repeated = materialize(rows.groupBy(F.col("doc_id").alias("repeated_id")).agg(F.count(F.lit(1)).alias("rows"))
+                           .where("repeated_id IS NOT NULL AND rows > 1").select("repeated_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return rows.withColumn("version", F.lit(0).cast("bigint"))
+    version = F.when(F.col("repeated_id").isNull(), F.lit(0).cast("bigint")).otherwise(F.xxhash64("text"))
+    return rows.join(repeated, F.col("doc_id") == F.col("repeated_id"), "left").select("doc_id", "text", version.alias("version"))
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its text without what documents with smaller ids have.
 
     Every byte goes that lies in a 50-byte string which also starts in a
     document with a smaller id, in UTF-8.  Returns ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (removed stretches) and ``kept``, the bytes
-    left; they may start or end within a character.  Ids are integers and
-    must be unique.  Rows without an id keep their text and take part in no
+    left; they may start or end within a character.  Ids are integers.  Rows
+    with the same id are judged each by its own text, and not against each
+    other.  Rows without an id keep their text and take part in no
     comparison; null texts count as empty.
     """
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = _with_versions(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(1, total * 3 // GROUP_BYTES)
+    bins, parts = _layout(total)
     compared = rows.where("doc_id IS NOT NULL")
-    fragments = compared.mapInArrow(
-        _send(groups, common_anchors(compared, total)), "group bigint, fragments bigint, bytes bigint, ids binary, starts binary, sizes binary, text binary")
-    repeats = (fragments.repartition("group").sortWithinPartitions("group")
-               .mapInArrow(_compare, "doc_id bigint, start int, end int"))
-    found = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    packed = rows.mapInArrow(pack_texts, "doc_id bigint, n_bytes bigint, packed binary")
-    return packed.join(found, "doc_id", "left").select("doc_id", "n_bytes", "packed", "found").mapInArrow(
+    fragments = compared.mapInArrow(_send(bins, parts, common_anchors(compared, total)), _schema(_SENT))
+    repeats = (fragments.repartition("place").mapInArrow(_split(parts), _schema(_FRAGMENT)).sortWithinPartitions("place")
+               .mapInArrow(_compare, "doc_id bigint, version bigint, start int, end int"))
+    found = repeats.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    packed = rows.select(F.struct("doc_id", "version").alias("doc_id"), "text").mapInArrow(
+        pack_texts, "doc_id struct<doc_id: bigint, version: bigint>, n_bytes bigint, packed binary")
+    return packed.select("doc_id.*", "n_bytes", "packed").join(found, ["doc_id", "version"], "left").select("doc_id", "n_bytes", "packed", "found").mapInArrow(
         _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

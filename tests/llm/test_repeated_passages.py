@@ -73,3 +73,22 @@ def test_passage_in_every_document_does_not_fill_one_group(spark, monkeypatch):
         travel = ~repeated_passages._known(np.arange(1000)[np.searchsorted(np.arange(1000) * 400, at, "right") - 1], sizes, data, at)
         most.append(np.bincount(np.unique(anchors, return_inverse=True)[1], sizes * travel).max())
     assert most[0] > 50_000 and most[1] < 20_000
+
+
+def test_rows_with_one_id_keep_their_own_text(spark):
+    # Made-up texts: two rows share id 2, and only one of them repeats the text of id 1.
+    first, other, third = ("".join(random.Random(i).choices("abcdefgh ", k=70)) for i in range(3))
+    rows = [(1, first), (2, first), (2, other), (2, other), (3, other + third), (None, first)]
+    found = without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in found) == sorted(
+        [(1, first), (2, ""), (2, other), (2, other), (3, third), (0, first)])
+
+
+def test_packets_stay_as_small_for_large_tables(spark, data_root):
+    texts = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").selectExpr("doc_id", "text", "0L AS version").toArrow()
+    sizes = []
+    for total in (5 * 10**8, 30 * 10**9):
+        bins, parts = repeated_passages._layout(total)
+        sent = repeated_passages._send(bins, parts, [np.zeros(0, np.uint64)] * 2)(iter(texts.combine_chunks().to_batches()))
+        sizes.append(sum(batch.nbytes for batch in sent))
+    assert sizes[0] < sizes[1] < 1.05 * sizes[0]
