@@ -42,31 +42,30 @@ PACK_LEVEL = 4
 SAMPLE = 0.01
 LEAST_SHARE = 1e-7  # of all fragments; so at most ten million anchors of a length are common
 
+BLOCK = 32_768  # positions hashed at a time, so that what is computed stays in the processor's cache
+
 _BYTE = np.random.default_rng(20240301).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
+_POWERS, _INVERSE_POWERS = (
+    np.cumprod(np.full(BLOCK + WINDOW, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64)))
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
-_KEPT_POWERS: dict[int, np.ndarray] = {}
-
-
-def _powers(base: int, count: int) -> np.ndarray:
-    """The first ``count`` powers of ``base``; those that a usual slice needs are kept."""
-    if count > SLICE_BYTES:
-        return np.cumprod(np.full(count, base, np.uint64))
-    if base not in _KEPT_POWERS:
-        _KEPT_POWERS[base] = np.cumprod(np.full(SLICE_BYTES, base, np.uint64))
-    return _KEPT_POWERS[base][:count]
 
 
 def _hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of the ``size`` bytes from each position on."""
-    many = max(len(data) - size + 1, 0)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _powers(_BASE, len(data)), out=sums[1:])
-    h = (sums[size:] - sums[:-size])[:many] * _powers(pow(_BASE, -1, 2**64), many)
-    h ^= h >> np.uint64(31)
-    h *= _MIX
-    h ^= h >> np.uint64(29)
-    return h
+    found = np.empty(max(len(data) - size + 1, 0), np.uint64)
+    sums = np.zeros(BLOCK + WINDOW, np.uint64)
+    for start in range(0, len(found), BLOCK):
+        h = found[start:start + BLOCK]
+        read = _BYTE[data[start:start + len(h) + size - 1]]
+        read *= _POWERS[:len(read)]
+        np.cumsum(read, out=sums[1:len(read) + 1])
+        np.subtract(sums[size:size + len(h)], sums[:len(h)], out=h)
+        h *= _INVERSE_POWERS[:len(h)]
+        h ^= h >> np.uint64(31)
+        h *= _MIX
+        h ^= h >> np.uint64(29)
+    return found
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -81,14 +80,19 @@ def _heads(values: np.ndarray) -> np.ndarray:
 
 def _anchors(data: np.ndarray, size: int) -> np.ndarray:
     """For the window from each position on: 32 bits of its anchor's hash, then the anchor's position."""
-    anchors = _hashes(data, size) >> np.uint64(32) << np.uint64(32)
-    anchors |= np.arange(len(anchors), dtype=np.uint64)  # the leftmost of equal ones wins
-    reach, span = 1, WINDOW - size + 1
-    while reach < span:
-        step = min(reach, span - reach)
-        anchors = np.minimum(anchors[:-step], anchors[step:])
-        reach += step
-    return anchors
+    found = np.empty(max(len(data) - WINDOW + 1, 0), np.uint64)
+    for start in range(0, len(found), BLOCK):
+        block = found[start:start + BLOCK]
+        anchors = _hashes(data[start:start + len(block) + WINDOW - 1], size)
+        anchors &= np.uint64(0xFFFFFFFF00000000)
+        anchors |= np.arange(start, start + len(anchors), dtype=np.uint64)  # the leftmost of equal ones wins
+        reach, span = 1, WINDOW - size + 1
+        while reach < span:
+            step = min(reach, span - reach)
+            anchors = np.minimum(anchors[:-step], anchors[step:])
+            reach += step
+        block[:] = anchors
+    return found
 
 
 def _fragments(texts: list[bytes], common: list[np.ndarray]) -> tuple[np.ndarray, ...]:
