@@ -42,6 +42,7 @@ PACK_LEVEL = 4
 SAMPLE = 0.01
 LEAST_SHARE = 1e-7  # of all fragments; so at most ten million anchors of a length are common
 
+PIECE_BYTES = 500_000
 BLOCK = 32_768  # positions hashed at a time, so that what is computed stays in the processor's cache
 
 _BYTE = np.random.default_rng(20240301).integers(1, 2**63, 256, dtype=np.uint64)
@@ -95,27 +96,35 @@ def _anchors(data: np.ndarray, size: int) -> np.ndarray:
     return found
 
 
+def _pieces(texts: list[bytes], common: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+    """What ``_fragments`` finds, for some texts after the other, so that arrays with a number for each byte stay small."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    sizes = np.array([len(text) for text in texts], np.int64)
+    begins = np.cumsum(sizes) - sizes
+    cuts = np.append(_heads(begins // PIECE_BYTES), len(texts))
+    for i, j in zip(cuts[:-1], cuts[1:]):
+        own = data[begins[i]:begins[j - 1] + sizes[j - 1]]
+        windows = np.maximum(sizes[i:j] - WINDOW + 1, 0)
+        starts, text = _ranges(begins[i:j] - begins[i], windows), np.repeat(np.arange(i, j), windows)
+        anchor = _anchors(own, ANCHORS[0])[starts]
+        at = np.arange(len(starts))
+        for size, avoid in zip(ANCHORS[1:], common):
+            first = _heads(anchor[at])
+            at = at[np.repeat(np.isin(anchor[at[first]] >> np.uint64(32), avoid), np.diff(np.append(first, len(at))))]
+            if not len(at):
+                break
+            anchor[at] = _anchors(own, size)[starts[at]]
+        first = _heads(anchor)
+        length = np.diff(np.append(first, len(anchor))) + WINDOW - 1
+        yield anchor[first] >> np.uint64(32), text[first], starts[first] + begins[i] - begins[text[first]], length, starts[first] + begins[i]
+
+
 def _fragments(texts: list[bytes], common: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """Anchor hash, text number, first byte and size of each fragment, the joined texts, and the first byte there.
+    """Anchor hash, text number, first byte and size of each fragment, and its first byte in the joined texts.
 
     ``common`` has the anchor hashes to avoid, for each length but the last.
     """
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    sizes = np.array([len(text) for text in texts])
-    begins = np.cumsum(sizes) - sizes
-    windows = np.maximum(sizes - WINDOW + 1, 0)
-    starts, text = _ranges(begins, windows), np.repeat(np.arange(len(texts)), windows)
-    anchor = _anchors(data, ANCHORS[0])[starts]
-    at = np.arange(len(starts))
-    for size, avoid in zip(ANCHORS[1:], common):
-        first = _heads(anchor[at])
-        at = at[np.repeat(np.isin(anchor[at[first]] >> np.uint64(32), avoid), np.diff(np.append(first, len(at))))]
-        if not len(at):
-            break
-        anchor[at] = _anchors(data, size)[starts[at]]
-    first = _heads(anchor)
-    length = np.diff(np.append(first, len(anchor))) + WINDOW - 1
-    return anchor[first] >> np.uint64(32), text[first], starts[first] - begins[text[first]], length, data, starts[first]
+    return tuple(map(np.concatenate, zip(*_pieces(texts, common))))
 
 
 def common_anchors(rows: DataFrame, total: int) -> list[np.ndarray]:
@@ -124,7 +133,7 @@ def common_anchors(rows: DataFrame, total: int) -> list[np.ndarray]:
         for _, texts in text_slices(batches, "text"):
             avoid: list[np.ndarray] = []
             for i in range(len(ANCHORS) - 1):
-                anchors, _, _, sizes, _, _ = _fragments(texts, avoid)
+                anchors, _, _, sizes, _ = _fragments(texts, avoid)
                 values, which = np.unique(anchors, return_inverse=True)
                 weights = np.bincount(which, sizes, len(values)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -163,8 +172,10 @@ def _planes(values: np.ndarray) -> bytes:
 
 def _joined(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The bytes from each start on, as many as its length says."""
-    view = memoryview(data)
-    return np.frombuffer(b"".join([view[a:b] for a, b in zip(starts.tolist(), (starts + lengths).tolist())]), np.uint8)
+    ends, step = starts + lengths, 10_000
+    return np.frombuffer(b"".join([
+        b"".join([data[a:b] for a, b in zip(starts[i:i + step].tolist(), ends[i:i + step].tolist())])
+        for i in range(0, len(starts), step)]), np.uint8)
 
 
 def _packets(place: np.ndarray, values: dict[str, np.ndarray], columns: dict[str, type], text: np.ndarray,
@@ -193,14 +204,15 @@ def _send(bins: int, parts: int, common: list[np.ndarray]):
         for rows, texts in text_slices(batches, "text"):
             if sum(map(len, texts)) < WINDOW:
                 continue
-            anchor, text, start, size, data, at = _fragments(texts, common)
+            anchor, text, start, size, at = _fragments(texts, common)
             if not len(anchor):
                 continue
             mixed = anchor * _MIX >> np.uint64(20)
             place = (mixed % np.uint64(bins)).astype(np.int64)
             part = (mixed // np.uint64(bins) % np.uint64(parts)).astype(np.int64)
             ids, versions = (rows.column(c).to_numpy(zero_copy_only=False)[text] for c in ("doc_id", "version"))
-            known = _known(ids, size, data, at)
+            data = b"".join(texts)
+            known = _known(ids, size, np.frombuffer(data, np.uint8), at)
             # Known repeats travel in a row of their own, without text.
             place[known], lengths = place[0], np.where(known, 0, size)
             values = {"ids": ids, "versions": versions, "starts": start, "sizes": size, "parts": part}
@@ -237,7 +249,7 @@ def _split(parts: int):
                 after = np.append(first[1:], len(place))
                 order = np.argsort(place[first], kind="stable")
                 first, after = first[order], after[order]
-                text = _joined(_unpacked(sent, "text"), ends[first], ends[after] - ends[first])
+                text = _joined(_unpacked(sent, "text").tobytes(), ends[first], ends[after] - ends[first])
                 moved = _ranges(first, after - first)
                 yield _packets(place[moved], {c: v[moved] for c, v in values.items()}, _FRAGMENT, text, values["sizes"][moved], 1)
 
