@@ -12,6 +12,9 @@ checkpoint neither loses nor double-counts reports.
 changed day changes its own increment and the next day's, so the weeks of
 both days are recomputed from the current-report table for the affected
 areas only.
+
+Both tables get a snapshot every ``COMPACT_EVERY`` batches, so refreshing
+weeks and reading results don't slow down with the age of the stream.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ LATEST_VALUES = "area string, day date, healed bigint, swabs bigint, received_at
 # The current-report table is laid out by ISO week of the day.
 LATEST_LAYOUT = "week date"
 WEEKLY_VALUES = "area string, week_start date, week string, healed double, swabs double, days bigint"
+COMPACT_EVERY = 100
 
 
 def feed_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
@@ -63,11 +67,15 @@ def latest_updates(feed: DataFrame) -> DataFrame:
 
 
 def start_latest(feed: DataFrame, table: str, checkpoint: str, weekly_table: str | None = None,
-                 trigger: dict | None = None):
+                 trigger: dict | None = None, compact_every: int = COMPACT_EVERY):
     """Start the upserting query; returns the ``StreamingQuery``."""
     spark = feed.sparkSession
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % compact_every == 0:
+            keyed_table.compact(spark, table, ["area", "day"], LATEST_VALUES, batch_id, layout=LATEST_LAYOUT)
+            if weekly_table:
+                keyed_table.compact(spark, weekly_table, ["area", "week_start"], WEEKLY_VALUES, batch_id)
         changed = batch.select("area", "day", "healed", "swabs", "received_at", "reports")
         # The refresh reads the written rows, as each use of ``batch`` runs the aggregation again.
         written = keyed_table.write_batch(changed.withColumn("week", week_start("day")), table, batch_id,

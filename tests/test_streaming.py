@@ -32,8 +32,9 @@ def test_latest_stream_survives_restart(spark, data_root, scratch_dir):
         for p in parts[start:stop]:
             spark.read.parquet(p).write.mode("append").parquet(inbox)
         query = S.start_latest(S.feed_stream(spark, inbox, feed.schema, max_files_per_trigger=1),
-                               table, checkpoint, weekly)
+                               table, checkpoint, weekly, compact_every=2)
         query.awaitTermination()
+    assert keyed_table.newest_snapshot(spark, table)[0] == keyed_table.newest_snapshot(spark, weekly)[0] == 3
     got = keyed_table.read_current(spark, table, ["area", "day"], S.LATEST_VALUES, layout=S.LATEST_LAYOUT)
     want = counters.latest_reports(C.load_counters(feed))
     assert same_rows(spark_rows(got), spark_rows(want.select(*got.columns))) is None
