@@ -22,6 +22,7 @@ FIGURES = [name for name, _ in OUTPUT_FIELDS]
 ORDER = ["published", "offset", "partition"]
 ROWS = ("kind string, subject string, " + ", ".join(f"{name} {kind}" for name, kind in OUTPUT_FIELDS)
         + ", published timestamp, offset bigint, partition int")
+COMPACT_EVERY = 100
 
 
 def newest_figures(messages: DataFrame) -> DataFrame:
@@ -35,9 +36,12 @@ def newest_figures(messages: DataFrame) -> DataFrame:
     return newest.select(*KEY, "_row.*")
 
 
-def start_serving(messages: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
-    """Start the upserting query; returns the ``StreamingQuery``."""
+def start_serving(messages: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
+                  compact_every: int = COMPACT_EVERY):
+    """Start the upserting query, with a snapshot every ``compact_every`` batches; returns the ``StreamingQuery``."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % compact_every == 0:
+            keyed_table.compact(batch.sparkSession, table, KEY, ROWS, batch_id, order=ORDER)
         keyed_table.write_batch(newest_figures(batch), table, batch_id)
 
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)

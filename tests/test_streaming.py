@@ -113,7 +113,8 @@ def test_serving_table_keeps_the_newest_figures(spark, data_root, scratch_dir):
         for p in parts[start:stop]:
             spark.read.parquet(p).write.mode("append").parquet(inbox)
         stream = relay.message_stream(spark, inbox, messages.schema, max_files_per_trigger=1)
-        serving.start_serving(stream, table, checkpoint).awaitTermination()
+        serving.start_serving(stream, table, checkpoint, compact_every=2).awaitTermination()
+    assert keyed_table.newest_snapshot(spark, table)[0] == 1
     want = {}
     for r in decode_messages(messages, keep=("timestamp",)).collect():
         subject = {"weekly": r.week, "continent": f"{r.continent},{r.week}", "cluster": f"{r.month},{r.state}"}.get(r.kind)
