@@ -67,9 +67,9 @@ def test_passage_in_every_document_does_not_fill_one_group(spark, monkeypatch):
     check(docs)
     texts = [text.encode() for _, text in rows]
     common = repeated_passages.common_anchors(docs, sum(map(len, texts)))
-    most = []
+    data, most = np.frombuffer(b"".join(texts), np.uint8), []
     for avoid in ([], common):
-        anchors, _, _, sizes, data, at = repeated_passages._fragments(texts, avoid)
+        anchors, _, _, sizes, at = repeated_passages._fragments(texts, avoid)
         travel = ~repeated_passages._known(np.arange(1000)[np.searchsorted(np.arange(1000) * 400, at, "right") - 1], sizes, data, at)
         most.append(np.bincount(np.unique(anchors, return_inverse=True)[1], sizes * travel).max())
     assert most[0] > 50_000 and most[1] < 20_000
