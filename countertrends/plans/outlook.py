@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from countertrends.functions.calendar import week_label
 from countertrends.functions.names import area_key, normalize_name
 from countertrends.operators.arrays import sum_by_position
+from countertrends.operators.materialize import materialize
 from countertrends.operators.ordinal import with_ordinal
 from countertrends.operators.ranking import trend_order
-from countertrends.operators.trends import slope_sql, sum_sql
+from countertrends.operators.trends import slope_of_sums_sql, slope_sql, sum_sql
 from countertrends.plans.panel import TOP_TRENDS, panel_series, read_panel
 from countertrends.sources import panel as P
 
@@ -79,15 +80,19 @@ def settled_trend_ranking(spark: SparkSession, tables_dir: str, k: int = TOP_TRE
     that day on.
     """
     series, axis = panel_series(spark, tables_dir)
-    least = """reverse(aggregate(reverse(cumulative), cast(array() AS array<bigint>),
-                                 (done, v) -> array_append(done, least(v, get(done, size(done) - 1)))))"""
-    steps = "transform({0}, (v, i) -> v - coalesce(get({0}, i - 1), 0L))"
+    n = axis.size
+    # From the last day back: the least count so far, and the sum of these settled counts.
+    settled = ("aggregate(reverse(cumulative), named_struct('least', cumulative[0], 'total', 0L, 'first', true), "
+               "(a, v) -> named_struct('least', if(a.first, v, least(a.least, v)), "
+               "'total', a.total + if(a.first, v, least(a.least, v)), 'first', false)).total")
+    # Daily counts with the settled counts s as their running sums have Sy = s[n-1] and Sxy = n * s[n-1] - sum(s).
+    last = f"cumulative[{n - 1}]"
     falls = sum_sql("transform(cumulative, (v, i) -> greatest(coalesce(get(cumulative, i - 1), v) - v, 0L))")
-    slopes = (series.select("state", "country", "cumulative", "daily", F.expr(least).alias("_settled"))
-              .withColumn("_steps", F.expr(steps.format("_settled")))
-              .select("state", "country", F.expr(slope_sql("daily", axis.size)).alias("slope"),
-                      F.expr(slope_sql("_steps", axis.size)).alias("settled_slope"), F.expr(falls).alias("withdrawn")))
-    ranked = with_ordinal(slopes, trend_order(), "_place")
+    slopes = series.select(
+        "state", "country", F.expr(slope_sql("daily", n)).alias("slope"),
+        F.expr(slope_of_sums_sql(last, f"({n}L * {last} - {settled})", n)).alias("settled_slope"), F.expr(falls).alias("withdrawn"))
+    # Sorting reads its input twice.
+    ranked = with_ordinal(materialize(slopes, "slopes"), trend_order(), "_place")
     settled_order = [F.col("settled_slope").desc(), *trend_order()[1:]]
     return (with_ordinal(ranked, settled_order, "_settled_place")
             .where((F.col("_place") < k) | (F.col("_settled_place") < k))
