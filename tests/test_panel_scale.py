@@ -1,7 +1,10 @@
 """Plans and sizes that keep the panel reports even with many areas."""
 
+import datetime as dt
+
 import pytest
 
+from countertrends.operators.stats import series_weekly_stats
 from countertrends.plans import outlook
 from countertrends.sources import panel as P
 
@@ -32,3 +35,14 @@ def test_settled_slopes_take_one_pass_over_the_days(spark, scratch_dir, monkeypa
     # Daily counts 5, 5, 0, 4 and settled ones 5, 3, 0, 4.
     assert rows == {"s0": (pytest.approx(-0.8), pytest.approx(-0.6), 2), "s1": (pytest.approx(0.3), pytest.approx(0.3), 0)}
     assert "cumulative" not in sorted_inputs[0]  # the days are not worked through again for sorting
+
+
+def test_weekly_statistics_need_no_grouping(spark):
+    big = 3_000_000_000
+    panel = _panel(spark, [[1, 3, 6], [big, 3 * big, 3 * big]])
+    stats = series_weekly_stats(P.merge_areas(panel), P.date_axis(panel), ["state"])
+    assert "Exchange hashpartitioning" not in _plan(stats)
+    rows = {r.state: (r.week_start, r.max_value, r.min_value, r.avg_value, r.dev_std, r.days) for r in stats.collect()}
+    week = dt.date(2020, 3, 2)
+    assert rows == {"s0": (week, 3, 1, 2.0, pytest.approx((2 / 3) ** 0.5), 3),
+                    "s1": (week, 2 * big, 0, float(big), pytest.approx(big * (2 / 3) ** 0.5), 3)}
