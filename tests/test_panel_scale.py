@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from countertrends.operators.ranking import contenders
 from countertrends.operators.stats import series_weekly_stats
 from countertrends.plans import outlook
 from countertrends.sources import panel as P
@@ -46,3 +47,10 @@ def test_weekly_statistics_need_no_grouping(spark):
     week = dt.date(2020, 3, 2)
     assert rows == {"s0": (week, 3, 1, 2.0, pytest.approx((2 / 3) ** 0.5), 3),
                     "s1": (week, 2 * big, 0, float(big), pytest.approx(big * (2 / 3) ** 0.5), 3)}
+
+
+def test_few_rows_are_left_to_rank(spark):
+    trends = spark.range(20_000).selectExpr("id % 2 AS week", "concat('s', id) AS state", "'land' AS country", "CAST(id AS DOUBLE) AS slope")
+    left = [r.slope for r in contenders(trends, "week", 5).collect()]
+    assert set(range(19_990, 20_000)) <= set(left) and len(left) < 100
+    assert contenders(trends.where("slope < 6"), "week", 5).count() == 6
