@@ -48,22 +48,24 @@ DOCUMENT_SCHEMAS = {
 }
 
 
-def report_frames(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def report_frames(spark: SparkSession, tables_dir: str, top_points=None) -> dict[str, DataFrame]:
+    """The four results; both cluster reports use one written table of top points."""
+    top_points = top_points or CL.written_top_points(spark, tables_dir)
     return {
         "weekly_counter_means": CN.weekly_counter_means_frame(CN.read_feed(spark, tables_dir)),
         "continent_weekly_stats": CO.continent_weekly_stats_frame(spark, tables_dir),
-        "monthly_trend_clusters": CL.monthly_trend_clusters_frame(spark, tables_dir),
-        "monthly_trend_clusters_ml": CL.monthly_trend_clusters_ml(spark, tables_dir),
+        "monthly_trend_clusters": CL.monthly_trend_clusters_frame(spark, tables_dir, top_points),
+        "monthly_trend_clusters_ml": CL.monthly_trend_clusters_ml(spark, tables_dir, written=top_points),
     }
 
 
 def write_reports(spark: SparkSession, tables_dir: str, out_dir: str,
-                  validate_panel: bool = True) -> dict[str, str]:
+                  validate_panel: bool = True, top_points=None) -> dict[str, str]:
     """Write the four results under ``out_dir``; an existing folder fails the run."""
     if validate_panel:
-        P.load_panel(read_panel(spark, tables_dir), validate=True)
+        P.require_valid(read_panel(spark, tables_dir))
     folders = {}
-    for name, frame in report_frames(spark, tables_dir).items():
+    for name, frame in report_frames(spark, tables_dir, top_points).items():
         folders[name] = f"{out_dir.rstrip('/')}/{name}"
         write_result(frame, folders[name])
     return folders
