@@ -84,20 +84,17 @@ def result_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return read_lines(spark, folders)
 
 
-def _slope_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    points, _ = CL.top_points(spark, tables_dir)
-    return points.select("month_start", "state", "country", "rank")
+def result_messages(spark: SparkSession, top_points: DataFrame, folders: dict[str, str]) -> DataFrame:
+    """One message per result line: key = position in key-column order, value = the line.
 
-
-def result_messages(spark: SparkSession, tables_dir: str, folders: dict[str, str]) -> DataFrame:
-    """One message per result line: key = position in key-column order, value = the line."""
-    ranks = None
+    ``top_points`` has the ranks that order the cluster results.
+    """
+    ranks = top_points.select("month_start", "state", "country", "rank")
     frames = []
     for name, path in folders.items():
         rows = read_result(spark, path, SCHEMAS[name])
         columns = rows.columns
         if name.startswith("monthly_trend_clusters"):
-            ranks = ranks if ranks is not None else _slope_ranks(spark, tables_dir)
             rows = rows.join(ranks, ["month_start", "state", "country"], "left")
             order = [F.col("month_start").asc(), F.col("rank").asc(), F.col("state").asc(),
                      F.col("country").asc()]
@@ -119,8 +116,10 @@ def publish_results_to_topic(spark: SparkSession, tables_dir: str, out_dir: str
                              fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Publish every result line to the topic and return the messages sent."""
     base = out_dir or new_run_dir(spark, "publish")
-    folders = write_reports(spark, tables_dir, f"{base}/results")
-    messages = result_messages(spark, tables_dir, folders)
+    P.require_valid(read_panel(spark, tables_dir))
+    top_points = CL.written_top_points(spark, tables_dir)
+    folders = write_reports(spark, tables_dir, f"{base}/results", validate_panel=False, top_points=top_points)
+    messages = result_messages(spark, top_points[0], folders)
     sent = f"{base}/messages"
     messages.write.mode("errorifexists").parquet(f"{base}/outbox")
     outbox = spark.read.parquet(f"{base}/outbox")

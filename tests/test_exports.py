@@ -142,10 +142,12 @@ def test_results_keep_empty_null_and_multi_line_texts(spark, scratch_dir):
     assert sorted(map(tuple, read_result(spark, f"{scratch_dir}/r", "id int, name string").collect())) == rows
 
 
-def test_reports_rank_the_months_once(spark, scratch_dir, monkeypatch):
+def test_reports_and_messages_rank_the_months_once(spark, scratch_dir, monkeypatch):
     tables = write_tables(spark, scratch_dir, panel=panel_rows(), regions=REGION_ROWS, feed=counter_edge_feed())
     calls = []
     top_points = exports.CL.top_points
     monkeypatch.setattr(exports.CL, "top_points", lambda *args: calls.append(1) or top_points(*args))
     exports.run_all_reports(spark, tables)
     assert len(calls) == 1
+    exports.publish_results_to_topic(spark, tables)
+    assert len(calls) == 2
