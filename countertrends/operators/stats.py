state_weekly_stats: compute weekly figures with one short expression for all weeks

Symptom: state_weekly_stats took 1,721 CPU seconds per GB of input, nearly all of it in the stage that writes the weeks.
Evidence: That stage spent 109 s of JVM CPU on 100,000 panel rows. Its expression spelled out all 58 weeks day by day, and Spark interpreted it node by node for each area; reading and merging the panel took about a fifth of the time.
Fix: Each area's row is repeated per week, cuts that week's days out of its array, and works out the figures with one expression that doesn't grow with the date axis. Nothing more is shuffled or held in memory.
Effect: at 1 GB of input CPU 1287 -> 722 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 93 -> 32 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5986 -> 2715 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 8.67 GB, longest task 149 -> 44 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 1 GB of input CPU 1629 -> 690 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 123 -> 30 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countertrends.functions.calendar import week_label, week_start
-from countertrends.operators.trends import inline_spans_sql, span_days
+from countertrends.operators.trends import sum_sql
 from countertrends.sources.panel import DateAxis
 
 _DEC = "DECIMAL(38,0)"
@@ -63,29 +63,20 @@ def weekly_stats(df: DataFrame, keys, day: str = "day", value: str = "total",
 def series_weekly_stats(series: DataFrame, axis: DateAxis, keys, values: str = "daily") -> DataFrame:
     """``weekly_stats`` in ``exact`` mode with days, for rows that hold all their days in array ``values``.
 
-    Each row has its weeks to itself, so nothing is grouped or shuffled.
+    Each row has its weeks to itself, so nothing is grouped or shuffled.  A
+    row is repeated for each week first, and then cuts that week's days out.
     """
-    weeks = []
-    for span in axis.weeks():
-        days, n = span_days(span), span.length
-        most, least = (f"{f}({', '.join(days)})" if n > 1 else days[0] for f in ("greatest", "least"))
-        weeks.append(f"named_struct('week_start', DATE'{span.start.isoformat()}', 'max_value', {most}, 'min_value', {least}, "
-                     f"'days', {n}L, '_s', {' + '.join(days)}, '_spread', {_spread_sql(days, most, least)})")
+    weeks = ", ".join(f"named_struct('week_start', DATE'{span.start.isoformat()}', '_pos', {span.pos}, 'days', {span.length}L)"
+                      for span in axis.weeks())
+    of_week = (series.select(*keys, values, F.expr(f"inline(array({weeks}))"))
+               .select(*keys, "week_start", "days", F.slice(values, F.col("_pos") + 1, F.col("days").cast("int")).alias("_days"))
+               .select("*", F.array_max("_days").alias("max_value"), F.array_min("_days").alias("min_value"),
+                       F.expr(sum_sql("_days")).alias("_s")))
+    # n * sum(v^2) - sum(v)^2 of up to seven values below 2^28 fits into 64 bits.
+    spread = F.expr(f"""if(max_value < {2 ** 28} AND min_value > -{2 ** 28},
+        CAST(days * aggregate(_days, 0L, (acc, v) -> acc + v * v) - _s * _s AS DOUBLE),
+        CAST(days * aggregate(_days, CAST(0 AS {_DEC}), (acc, v) -> acc + CAST(v AS {_DEC}) * CAST(v AS {_DEC}))
+             - CAST(_s AS {_DEC}) * CAST(_s AS {_DEC}) AS DOUBLE))""")
     days = F.col("days").cast("double")
-    return (series.select(*keys, F.expr(inline_spans_sql(values, weeks)))
-            .select(*keys, "week_start", week_label("week_start").alias("week"), "max_value", "min_value",
-                    (F.col("_s").cast("double") / days).alias("avg_value"), F.sqrt(F.col("_spread") / (days * days)).alias("dev_std"), "days"))
-
-
-def _spread_sql(days: list[str], most: str, least: str) -> str:
-    """SQL for ``n * sum(v^2) - sum(v)^2`` over up to seven ``days``, exact up to the final double.
-
-    It stays the same when all values are shifted, so differences from the
-    first day take 64 bits unless they reach 2^28.
-    """
-    def spread(values: list[str]) -> str:
-        total = " + ".join(values)
-        return f"CAST({len(days)} * ({' + '.join(f'{v} * {v}' for v in values)}) - ({total}) * ({total}) AS DOUBLE)"
-
-    near = spread([f"({day} - {days[0]})" for day in days])
-    return f"if({most} - {least} < {2 ** 28}, {near}, {spread([f'CAST({day} AS {_DEC})' for day in days])})"
+    return of_week.select(*keys, "week_start", week_label("week_start").alias("week"), "max_value", "min_value",
+                          (F.col("_s").cast("double") / days).alias("avg_value"), F.sqrt(spread / (days * days)).alias("dev_std"), "days")

@@ -1,6 +1,7 @@
 """Plans and sizes that keep the panel reports even with many areas."""
 
 import datetime as dt
+from statistics import pstdev
 
 import pytest
 
@@ -49,6 +50,33 @@ def test_weekly_statistics_need_no_grouping(spark):
                     "s1": (week, 2 * big, 0, float(big), pytest.approx(big * (2 / 3) ** 0.5), 3)}
 
 
+def _weekly(spark, first_day, *rows):
+    """Weekly statistics of rows (state, daily counts), whose days start at ``first_day``."""
+    days = [first_day + dt.timedelta(days=i) for i in range(len(rows[0][1]))]
+    axis = P.DateAxis.from_labels([day.strftime("d_%Y_%m_%d") for day in days])
+    return series_weekly_stats(spark.createDataFrame(rows, "state string, daily array<bigint>"), axis, ["state"])
+
+
+def test_weekly_statistics_are_written_once_for_all_weeks(spark):
+    monday = dt.date(2020, 3, 2)
+    short, long = (_plan(_weekly(spark, monday, ("s", [1] * 7 * weeks))) for weeks in (1, 4))
+    assert short.count("(") == long.count("(")
+
+
+def test_weekly_statistics_of_odd_rows(spark):
+    # Saturday to Monday: two cut weeks around a whole one.
+    big, counts = 2 ** 40, [4, 9, 1, 0, 0, 7, 7, 2, 3, 2 ** 28]
+    rows = [("s", counts), ("s", counts), (None, [big + c for c in counts]), ("", [0] * 10)]
+    expected = []
+    for state, daily in rows:
+        for start, days in ((dt.date(2020, 2, 24), daily[:2]), (dt.date(2020, 3, 2), daily[2:9]), (dt.date(2020, 3, 9), daily[9:])):
+            expected.append((str(state), start, max(days), min(days), sum(days) / len(days), pytest.approx(pstdev(days)), len(days)))
+    stats = _weekly(spark, dt.date(2020, 2, 29), *rows)
+    found = [(str(r.state), r.week_start, r.max_value, r.min_value, r.avg_value, r.dev_std, r.days) for r in stats.collect()]
+    assert sorted(found, key=lambda r: r[:3]) == sorted(expected, key=lambda r: r[:3])
+    assert stats.columns == ["state", "week_start", "week", "max_value", "min_value", "avg_value", "dev_std", "days"]
+
+
 def test_few_rows_are_left_to_rank(spark):
     trends = spark.range(20_000).selectExpr("id % 2 AS week", "concat('s', id) AS state", "'land' AS country", "CAST(id AS DOUBLE) AS slope")
     left = [r.slope for r in contenders(trends, "week", 5).collect()]
